@@ -211,3 +211,64 @@ def flatten_feed(fetches):
         for _key, row in flatten_document(parse(f["body"])):
             rows.append({"run_date": run_date, "segment": segment, **row})
     return rows
+
+
+VALUE_COLUMNS = [
+    "neo_id", "neo_reference_id", "name", "observation_date", "epoch_close_approach",
+    "absolute_magnitude_h", "estimated_diameter_min_meters", "estimated_diameter_max_meters",
+    "is_potentially_hazardous", "is_sentry_object", "relative_velocity_kmh", "miss_distance_km",
+    "miss_distance_astronomical", "miss_distance_lunar", "orbiting_body", "nasa_jpl_url",
+]
+
+
+def value_key(row):
+    return tuple("NaN" if isinstance(row[c], float) and row[c] != row[c] else row[c] for c in VALUE_COLUMNS)
+
+
+def day_batches(fetches, days):
+    """({day: blocked}, {day: [rows]}) for the given run dates."""
+    blocked, batch = {}, {}
+    for (run_date, _segment), f in current_documents(fetches).items():
+        if run_date not in days:
+            continue
+        v = verdict(200, f["body"])
+        blocked[run_date] = blocked.get(run_date, False) or v in ("invalid_json", "failed")
+        rows = batch.setdefault(run_date, [])
+        if v == "ok":
+            rows.extend(row for _k, row in flatten_document(parse(f["body"])))
+    return blocked, batch
+
+
+def backfill(stored, fetches, days):
+    """The one-job multi-day load rule."""
+    blocked, batch = day_batches(fetches, set(days))
+    loaded = {d for d in days if not blocked.get(d, False) and batch.get(d)}
+    kept = [r for r in stored if r["observation_date"] is None or r["observation_date"] not in loaded]
+    kept_keys = {value_key(r) for r in kept}
+    out = list(kept)
+    for d in loaded:
+        for r in batch[d]:
+            p = r["observation_date"]
+            if p in loaded:
+                if p <= d:
+                    out.append(r)
+            elif value_key(r) not in kept_keys:
+                out.append(r)
+    return out
+
+
+def replay(stored, fetches, days):
+    """The daily rule applied to each run date in ascending order."""
+    blocked, batch = day_batches(fetches, set(days))
+    table = list(stored)
+    for d in sorted(days):
+        if blocked.get(d, False) or not batch.get(d):
+            continue
+        kept = [r for r in table if r["observation_date"] != d]
+        keys = {value_key(r) for r in kept}
+        table = (
+            kept
+            + [r for r in batch[d] if r["observation_date"] == d]
+            + [r for r in batch[d] if r["observation_date"] != d and value_key(r) not in keys]
+        )
+    return table
