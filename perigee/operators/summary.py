@@ -80,15 +80,18 @@ def metric_columns(unique_neos: Column) -> list[Column]:
     ]
 
 
-def daily_summary_with_sketch(obs: DataFrame) -> DataFrame:
-    """The daily summary plus ``neo_sketch``, the day's mergeable HLL state."""
+def daily_summary_with_sketch(obs: DataFrame, exact: bool = False) -> DataFrame:
+    """The daily summary plus ``neo_sketch``, the day's mergeable HLL state.
+
+    With ``exact`` the stored ``unique_neos`` is an exact distinct count (the
+    sketch is still kept for merging days into weeks or ranges).
+    """
     sketch = F.hll_sketch_agg(F.col("neo_id"), SKETCH_LG_K)
-    return (
-        obs.groupBy("observation_date")
-        .agg(*metric_columns(F.lit(0)), sketch.alias("neo_sketch"))
-        .withColumn("unique_neos", F.hll_sketch_estimate("neo_sketch"))
-        .select(*SUMMARY_COLUMNS, "neo_sketch")
-    )
+    unique = F.count_distinct("neo_id") if exact else F.lit(0)
+    out = obs.groupBy("observation_date").agg(*metric_columns(unique), sketch.alias("neo_sketch"))
+    if not exact:
+        out = out.withColumn("unique_neos", F.hll_sketch_estimate("neo_sketch"))
+    return out.select(*SUMMARY_COLUMNS, "neo_sketch")
 
 
 def daily_summary(obs: DataFrame) -> DataFrame:
