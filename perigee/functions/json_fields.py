@@ -31,7 +31,7 @@ NUMERAL_PATTERN = "\\A[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?\\z"
 ISO_DATE_PATTERN = "\\A[0-9]{4}-[0-9]{2}-[0-9]{2}\\z"
 
 # JSON white space, which may surround a document.
-JSON_SPACE = "[ \\t\\n\\r]*"
+JSON_SPACE_CHARS = " \t\n\r"
 
 
 def parse_document(body: Column) -> Column:
@@ -42,8 +42,8 @@ def parse_document(body: Column) -> Column:
     starts with.
     """
     parsed = F.try_parse_json(body)
-    opener = F.regexp_extract(body, f"\\A{JSON_SPACE}(.)", 1)
-    closer = F.regexp_extract(body, f"(.){JSON_SPACE}\\z", 1)
+    opener = F.substring(F.ltrim(body, F.lit(JSON_SPACE_CHARS)), 1, 1)
+    closer = F.substring(F.rtrim(body, F.lit(JSON_SPACE_CHARS)), -1, 1)
     well_closed = (
         F.when(opener == "{", closer == "}")
         .when(opener == "[", closer == "]")

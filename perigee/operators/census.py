@@ -22,7 +22,7 @@ def declared_count():
 
 
 def census_of(parsed: DataFrame) -> DataFrame:
-    """Census rows of parsed documents (``doc`` not NULL)."""
+    """Census rows of parsed documents; those whose ``doc`` is NULL give no row."""
     neo = J.field(F.col("doc"), "near_earth_objects")
     dates = D.date_map(F.col("doc"))
     n_keys = (
@@ -30,10 +30,12 @@ def census_of(parsed: DataFrame) -> DataFrame:
         .when(J.is_null(neo), F.lit(None).cast("bigint"))
         .otherwise(F.size(dates).cast("bigint"))
     )
-    # NULL entry for documents without date keys, so they still give one row.
+    # NULL entry for documents without date keys, so they still give one row;
+    # documents that do not parse give none.
     entries = F.when(F.coalesce(F.size(dates), F.lit(0)) > 0, F.map_entries(dates)).otherwise(
         F.array(F.struct(F.lit(None).cast("string").alias("key"), F.lit(None).cast("variant").alias("value")))
     )
+    entries = F.when(F.col("doc").isNotNull(), entries)
     per_doc = parsed.select(
         "run_date", "segment",
         n_keys.alias("n_date_keys"),
@@ -54,8 +56,7 @@ def feed_census(fetches: DataFrame) -> DataFrame:
     One row per (run_date, segment, date_key); a document with no date keys
     gives one row with date_key NULL.
     """
-    parsed = D.with_parsed(D.current_documents(fetches)).where(F.col("doc").isNotNull())
-    return census_of(parsed)
+    return census_of(D.with_parsed(D.current_documents(fetches)))
 
 
 def listed_objects_total():
@@ -66,13 +67,14 @@ def listed_objects_total():
 
 def census_mismatch(fetches: DataFrame) -> DataFrame:
     """Current ok or empty documents whose declared element count is not the listed count."""
-    judged = D.judge_current(D.current_documents(fetches)).where(F.col("verdict").isin(D.OK, D.EMPTY))
-    counts = judged.select(
+    judged = D.judge_current(D.current_documents(fetches))
+    # The verdict test sits in the generator so that it is not pushed below the parse.
+    counts = F.struct(declared_count().alias("element_count"), listed_objects_total().alias("n_objects"))
+    rows = judged.select(
         "run_date", "segment", "doc_id",
-        declared_count().alias("element_count"),
-        listed_objects_total().alias("n_objects"),
-    )
-    return counts.where(F.col("element_count").isNull() | (F.col("element_count") != F.col("n_objects")))
+        F.explode(F.when(F.col("verdict").isin(D.OK, D.EMPTY), F.array(counts))).alias("c"),
+    ).select("run_date", "segment", "doc_id", "c.element_count", "c.n_objects")
+    return rows.where(F.col("element_count").isNull() | (F.col("element_count") != F.col("n_objects")))
 
 
 def missing_documents(fetches: DataFrame, start: dt.date, end: dt.date) -> DataFrame:

@@ -70,12 +70,18 @@ def approach_fields(appr: Column) -> dict[str, Column]:
     }
 
 
-def listed_objects(parsed: DataFrame, keep: list[str]) -> DataFrame:
+def listed_objects(parsed: DataFrame, keep: list[str], only: Column | None = None) -> DataFrame:
     """One row per listed object: ``keep`` columns, date_key, object (VARIANT).
 
-    Date keys mapped to null or to a non-list give no rows.
+    Date keys mapped to null or to a non-list give no rows. ``only`` selects
+    the documents to unnest. It is applied inside the generator rather than as
+    a filter: a filter on a column computed from the parsed document would be
+    pushed below the parse and repeat it.
     """
-    lists = parsed.select(*keep, F.explode(D.date_map(F.col("doc"))).alias("date_key", "date_list"))
+    dates = D.date_map(F.col("doc"))
+    if only is not None:
+        dates = F.when(only, dates)
+    lists = parsed.select(*keep, F.explode(dates).alias("date_key", "date_list"))
     return lists.select(*keep, "date_key", F.explode(D.objects_of(F.col("date_list"))).alias("obj"))
 
 
@@ -90,8 +96,8 @@ def approach_rows(objects: DataFrame, keep: list[str]) -> DataFrame:
 def flatten_documents(judged: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Flatten documents judged 'ok' into observation rows (with date_key)."""
     keep = keep or ["run_date", "segment", "doc_id"]
-    ok = judged.where(F.col("verdict") == D.OK)
-    return approach_rows(listed_objects(ok, keep), keep + ["date_key"])
+    objects = listed_objects(judged, keep, only=F.col("verdict") == D.OK)
+    return approach_rows(objects, keep + ["date_key"])
 
 
 def flatten_feed(fetches: DataFrame) -> DataFrame:
@@ -109,7 +115,7 @@ def skipped_objects(fetches: DataFrame) -> DataFrame:
     Columns: run_date, segment, date_key, neo_id, name.
     """
     judged = D.judge_current(D.current_documents(fetches))
-    objects = listed_objects(judged.where(F.col("verdict") == D.OK), ["run_date", "segment"])
+    objects = listed_objects(judged, ["run_date", "segment"], only=F.col("verdict") == D.OK)
     fields = object_fields(F.col("obj"))
     return objects.where(F.size(D.approaches(F.col("obj"))) == 0).select(
         "run_date", "segment", "date_key", fields["neo_id"].alias("neo_id"), fields["name"].alias("name")
@@ -162,15 +168,15 @@ def reject_bad_objects(fetches: DataFrame) -> tuple[DataFrame, DataFrame]:
     null_str = F.lit(None).cast("string")
 
     doc = F.col("doc")
-    doc_rejects = parsed.where(doc.isNull() | J.is_null(J.field(doc, "near_earth_objects"))).select(
-        *keep,
-        null_str.alias("date_key"),
-        null_str.alias("neo_id"),
-        F.when(doc.isNull(), F.lit("invalid_json")).otherwise(F.lit("near_earth_objects is null")).alias("reason"),
+    doc_reason = (
+        F.when(doc.isNull(), F.lit("invalid_json"))
+        .when(J.is_null(J.field(doc, "near_earth_objects")), F.lit("near_earth_objects is null"))
     )
+    doc_rejects = parsed.select(
+        *keep, F.explode(F.when(doc_reason.isNotNull(), F.array(doc_reason))).alias("reason")
+    ).select(*keep, null_str.alias("date_key"), null_str.alias("neo_id"), "reason")
 
-    usable = parsed.where(doc.isNotNull())
-    lists = usable.select(*keep, F.explode(D.date_map(doc)).alias("date_key", "date_list"))
+    lists = parsed.select(*keep, F.explode(D.date_map(doc)).alias("date_key", "date_list"))
     list_rejects = lists.where(J.is_null(F.col("date_list"))).select(
         *keep, "date_key", null_str.alias("neo_id"), F.lit("date list is null").alias("reason")
     )

@@ -261,10 +261,11 @@ class CensusUpdate:
         if not winners.take(1):
             return
         parsed = D.with_parsed(winners)
-        rows = census.census_of(parsed.where(F.col("doc").isNotNull())).join(
+        rows = census.census_of(parsed).join(
             winners.select(*D.DOCUMENT_KEY, "doc_id", "fetched_at"), D.DOCUMENT_KEY
         ).withColumn("parses", F.lit(True))
-        markers = parsed.where(F.col("doc").isNull()).select(
+        unparsed = F.when(F.col("doc").isNull(), F.array(F.lit(True)))
+        markers = parsed.select(*D.DOCUMENT_KEY, "doc_id", "fetched_at", F.explode(unparsed).alias("m")).select(
             *D.DOCUMENT_KEY,
             F.lit(None).cast("string").alias("date_key"),
             F.lit(None).cast("bigint").alias("n_date_keys"),
