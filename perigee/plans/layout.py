@@ -91,7 +91,8 @@ def clustered_write(df: DataFrame, path: str, mode: str = "overwrite") -> None:
      .option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
      .partitionBy(PARTITION_COLUMN)
      .parquet(path))
-    write_layout(df.sparkSession, path)
+    if read_layout(df.sparkSession, path) != LAYOUT:
+        write_layout(df.sparkSession, path)
 
 
 def read_table(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:

@@ -24,7 +24,7 @@ calendar dates, bounded by the span of the feed.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,8 +44,6 @@ class LoadOutcome:
     skipped_days: list[dt.date]
     touched_dates: list[dt.date | None]
     failing_documents: DataFrame | None = None
-    rows_written: int = 0
-    extra: dict = field(default_factory=dict)
 
 
 def document_status(current: DataFrame) -> DataFrame:
@@ -101,18 +99,19 @@ def empty_partition(spark: SparkSession, store: str, day: dt.date) -> None:
 
 
 def apply_batch(spark: SparkSession, store: str, batch: DataFrame, loaded: list[dt.date],
-                loaded_at: dt.datetime) -> tuple[list[dt.date | None], int]:
-    """Write a tagged batch of the loaded days R into the store.
+                loaded_at: dt.datetime) -> list[dt.date | None]:
+    """Write a tagged batch of the loaded days R into the store; returns the dates touched.
 
-    Returns (dates touched, rows written).
+    ``batch`` should be materialised (it is read several times). The R
+    partitions are replaced from the batch alone. The rows to append are
+    checked against, and then written into, partitions outside R, so they are
+    materialised before that write.
     """
     stamp = F.lit(loaded_at).cast("timestamp").alias("ingestion_timestamp")
     date = F.col(PARTITION_COLUMN)
     in_r = date.isin(loaded) if loaded else F.lit(False)
     replacing = batch.where(in_r & (date <= F.col("run_date"))).select(*OBSERVATION_VALUE_COLUMNS, stamp)
     appending = batch.where(date.isNull() | ~in_r).select(*OBSERVATION_VALUE_COLUMNS)
-    # Both sets are materialised before the table they were checked against changes.
-    replacing = cut_lineage(replacing)
     appending = cut_lineage(not_stored(spark, store, appending).select(*OBSERVATION_VALUE_COLUMNS, stamp))
 
     replaced_days = {r[0] for r in replacing.select(PARTITION_COLUMN).distinct().collect()}
@@ -124,8 +123,7 @@ def apply_batch(spark: SparkSession, store: str, batch: DataFrame, loaded: list[
     appended_days = [r[0] for r in appending.select(PARTITION_COLUMN).distinct().collect()]
     if appended_days:
         layout.clustered_write(appending.select(*OBSERVATION_COLUMNS), store, mode="append")
-    rows = replacing.count() + appending.count()
-    return sorted(set(loaded) | set(appended_days), key=lambda d: (d is None, d)), rows
+    return sorted(set(loaded) | set(appended_days), key=lambda d: (d is None, d))
 
 
 def load_documents(spark: SparkSession, current: DataFrame, store: str, days: list[dt.date],
@@ -137,9 +135,9 @@ def load_documents(spark: SparkSession, current: DataFrame, store: str, days: li
     failing = status.where(F.col("verdict").isin(*D.BLOCKING_VERDICTS))
     if not loaded:
         return LoadOutcome([], skipped, [], failing)
-    batch = batch_rows(scoped, loaded)
-    touched, rows = apply_batch(spark, store, batch, loaded, loaded_at)
-    return LoadOutcome(loaded, skipped, touched, failing, rows)
+    batch = cut_lineage(batch_rows(scoped, loaded))
+    touched = apply_batch(spark, store, batch, loaded, loaded_at)
+    return LoadOutcome(loaded, skipped, touched, failing)
 
 
 def copy_table(source: DataFrame, store: str) -> None:

@@ -40,9 +40,11 @@ def bag(rows, columns=None) -> Counter:
     """Multiset of rows (Spark Rows or dicts) as tuples of normalised cells."""
     out = Counter()
     for r in rows:
-        d = r.asDict() if hasattr(r, "asDict") else r
-        cols = columns or list(d.keys())
-        out[tuple(norm(d[c]) for c in cols)] += 1
+        if isinstance(r, dict) or columns:
+            d = r if isinstance(r, dict) else r.asDict()
+            out[tuple(norm(d[c]) for c in (columns or list(d.keys())))] += 1
+        else:
+            out[tuple(norm(v) for v in r)] += 1
     return out
 
 
