@@ -142,10 +142,13 @@ def create_partitioned_table(spark: SparkSession, fields: DataFrame, rows: DataF
 
 
 def layout_matches(spark: SparkSession, path: str, schema: T.StructType) -> bool:
+    """True if the table has exactly the declared columns and types and the declared layout.
+
+    A partitioned table lists its partition column last when read, so columns
+    are compared by name; reads select them in declared order.
+    """
     df = spark.read.parquet(path)
-    same_columns = [(f.name, f.dataType) for f in df.schema.fields] == [
-        (f.name, f.dataType) for f in schema.fields
-    ]
+    same_columns = {f.name: f.dataType for f in df.schema.fields} == {f.name: f.dataType for f in schema.fields}
     return same_columns and read_layout(spark, path) == LAYOUT
 
 

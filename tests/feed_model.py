@@ -272,3 +272,103 @@ def replay(stored, fetches, days):
             + [r for r in batch[d] if r["observation_date"] != d and value_key(r) not in keys]
         )
     return table
+
+
+def declared(doc):
+    ec = get(doc, "element_count")
+    if ec is ABSENT:
+        return 0
+    return ec if isinstance(ec, int) and not isinstance(ec, bool) else None
+
+
+def census(fetches):
+    rows = []
+    for (rd, seg), f in current_documents(fetches).items():
+        doc = parse(f["body"])
+        if doc is ABSENT:
+            continue
+        neo = get(doc, "near_earth_objects")
+        n_keys = 0 if neo is ABSENT else (len(neo) if isinstance(neo, dict) else None)
+        if isinstance(neo, dict) and neo:
+            for k, lst in neo.items():
+                rows.append((rd, seg, k, n_keys, declared(doc), len(lst) if isinstance(lst, list) else None))
+        else:
+            rows.append((rd, seg, None, n_keys, declared(doc), None))
+    return rows
+
+
+def census_mismatch(fetches):
+    rows = []
+    for (rd, seg), f in current_documents(fetches).items():
+        if verdict(200, f["body"]) not in ("ok", "empty"):
+            continue
+        doc = parse(f["body"])
+        neo = get(doc, "near_earth_objects")
+        n = sum(len(lst) for lst in neo.values() if isinstance(lst, list)) if isinstance(neo, dict) else 0
+        ec = declared(doc)
+        if ec is None or ec != n:
+            rows.append((rd, seg, f["doc_id"], ec, n))
+    return rows
+
+
+def skipped(fetches):
+    rows = []
+    for (rd, seg), f in current_documents(fetches).items():
+        if verdict(200, f["body"]) != "ok":
+            continue
+        for k, lst in get(parse(f["body"]), "near_earth_objects").items():
+            for obj in lst if isinstance(lst, list) else []:
+                if not approaches_of(obj):
+                    o = flatten_object(obj)
+                    rows.append((rd, seg, k, o["neo_id"], o["name"]))
+    return rows
+
+
+def off_day(fetches):
+    rows = []
+    for (rd, seg), f in current_documents(fetches).items():
+        if verdict(200, f["body"]) != "ok":
+            continue
+        for k, row in flatten_document(parse(f["body"])):
+            if row["observation_date"] is None or row["observation_date"] != real_date(k):
+                rows.append((rd, seg, k, row["neo_id"], row["observation_date"], row["epoch_close_approach"]))
+    return rows
+
+
+def missing(fetches, start, end):
+    segments = {f["segment"] for f in fetches}
+    cur = current_documents(fetches)
+    rows = []
+    d = start
+    while d <= end:
+        for seg in segments:
+            f = cur.get((d, seg))
+            v = None if f is None else verdict(200, f["body"])
+            if f is None:
+                rows.append((d, seg, "no_document"))
+            elif v in ("invalid_json", "failed"):
+                rows.append((d, seg, v))
+        d += dt.timedelta(days=1)
+    return rows
+
+
+def rejects(fetches):
+    """(reject keys without reason, kept rows) of per-object quarantine."""
+    out, kept = [], []
+    for (rd, seg), f in current_documents(fetches).items():
+        doc = parse(f["body"])
+        if doc is ABSENT or get(doc, "near_earth_objects") is None:
+            out.append((rd, seg, None, None))
+            continue
+        neo = get(doc, "near_earth_objects")
+        for k, lst in (neo.items() if isinstance(neo, dict) else []):
+            if lst is None:
+                out.append((rd, seg, k, None))
+                continue
+            for obj in lst if isinstance(lst, list) else []:
+                if object_rejected(obj):
+                    out.append((rd, seg, k, text(get(obj, "id"), None)))
+                else:
+                    for a in approaches_of(obj):
+                        kept.append({"run_date": rd, "segment": seg, **flatten_object(obj), **flatten_approach(a)})
+    return out, kept
