@@ -3,7 +3,8 @@
 One row per object (partial aggregation folds each object's approaches,
 including a very frequent object, before the shuffle): mean magnitude, largest
 diameter estimate, mean finite velocity and closest miss distance, with the
-label "ever flagged hazardous". A Spark ML pipeline (imputer, assembler,
+label "flagged hazardous on most of its rows" (flags can differ between rows
+of one object, so a single flagged row is a noisy label). A Spark ML pipeline (imputer, assembler,
 scaler, logistic regression) is fitted on a deterministic hash split of the
 objects and scored on all of them; the held-out area under the ROC curve
 measures it.
@@ -40,9 +41,10 @@ def object_features(obs: DataFrame) -> DataFrame:
             F.max(_finite(F.col("estimated_diameter_max_meters"))).alias("diameter_m"),
             F.avg(_finite(F.col("relative_velocity_kmh"))).alias("velocity_kmh"),
             F.min(_finite(F.col("miss_distance_km"))).alias("closest_km"),
-            F.bool_or("is_potentially_hazardous").alias("hazardous"),
+            F.avg(F.col("is_potentially_hazardous").cast("double")).alias("hazard_share"),
         )
         .withColumn("log_miss_km", F.log1p(F.greatest(F.col("closest_km"), F.lit(0.0))))
+        .withColumn("hazardous", F.col("hazard_share") >= 0.5)
         .withColumn("label", F.col("hazardous").cast("double"))
         .withColumn("held_out", (F.abs(F.xxhash64("neo_id")) % HOLDOUT_BUCKETS) == 0)
     )

@@ -31,7 +31,6 @@ FEED_SCHEMA = (
     "run_date DATE, segment STRING, fetched_at TIMESTAMP, http_status INT, "
     "request_url STRING, body STRING, attempts INT"
 )
-DEFAULT_URL = "https://api.nasa.gov/neo/rest/v1/feed"
 
 
 class DaysPartition(InputPartition):
@@ -52,7 +51,9 @@ class FeedReader(DataSourceReader):
         self.start = dt.date.fromisoformat(options["start"])
         self.end = dt.date.fromisoformat(options["end"])
         self.segments = [s for s in options.get("segments", "").split(",") if s] or [""]
-        self.url = options.get("url", DEFAULT_URL)
+        self.url = options.get("url", "")
+        if options.get("transport", "http") == "http" and not self.url:
+            raise ValueError("the http transport needs the feed endpoint as option 'url'")
         self.api_key = options.get("api_key", "DEMO_KEY")
         self.timeout = float(options.get("timeout", "30"))
         self.retries = int(options.get("retries", "2"))
@@ -111,6 +112,8 @@ class FeedReader(DataSourceReader):
                         break
                     if self.transport == "http":
                         time.sleep(self.pause * attempt)
+                if fetched_at.tzinfo is None:
+                    fetched_at = fetched_at.replace(tzinfo=dt.timezone.utc)
                 yield (
                     dt.date.fromisoformat(day), segment or None, fetched_at, int(status),
                     mask_key(self.request_url(day, segment)), body, attempt,
@@ -118,8 +121,9 @@ class FeedReader(DataSourceReader):
 
 
 class FeedDataSource(DataSource):
-    """``format("neo_feed")``: options start, end (required), segments, url, api_key,
-    timeout, retries, pause_seconds, max_parallel, transport, recorded_path."""
+    """``format("neo_feed")``: options start, end (required), segments, url (required
+    for http), api_key, timeout, retries, pause_seconds, max_parallel, transport,
+    recorded_path."""
 
     @classmethod
     def name(cls) -> str:
