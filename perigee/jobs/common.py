@@ -63,10 +63,40 @@ def observation_store(spark: SparkSession, data_dir: str) -> str:
 
 
 def fresh_store(spark: SparkSession, data_dir: str) -> str:
-    """A new stored copy of the observation table, for jobs that change it."""
+    """A new stored copy of the observation table, for jobs that change it.
+
+    Copied file by file from the application's stored table, so every load job
+    starts from the same rows without rewriting them.
+    """
     from perigee.plans.load import copy_table
-    from perigee.plans.workspace import new_folder
+    from perigee.plans.workspace import copy_folder, is_local_path, new_folder
 
+    source = observation_store(spark, data_dir)
     path = new_folder(spark, "observations")
-    copy_table(tables.observations(spark, data_dir), path)
+    if is_local_path(path):
+        copy_folder(spark, source, path)
+    else:
+        copy_table(tables.observations(spark, data_dir), path)
+    return path
+
+
+_SUMMARIES: dict[tuple[str, str], str] = {}
+
+
+def fresh_summary(spark: SparkSession, data_dir: str) -> str:
+    """A new stored copy of the daily summary of the observation table."""
+    from perigee.plans import refresh
+    from perigee.plans.workspace import copy_folder, is_local_path, new_folder, path_exists
+
+    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"))
+    source = _SUMMARIES.get(key)
+    if source is None or not path_exists(spark, source):
+        source = new_folder(spark, "daily-summary")
+        refresh.build_summary(spark, observation_store(spark, data_dir), source)
+        _SUMMARIES[key] = source
+    path = new_folder(spark, "daily-summary")
+    if is_local_path(path):
+        copy_folder(spark, source, path)
+    else:
+        refresh.write_summary(refresh.read_summary(spark, source, with_sketch=True), path)
     return path

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from perigee.functions import json_fields as J
-from perigee.plans.sizing import broadcast_if_small
+from perigee.plans.sizing import broadcast_if_small, spread
 
 DOCUMENT_KEY = ["run_date", "segment"]
 
@@ -76,7 +76,8 @@ def current_documents(fetches: DataFrame) -> DataFrame:
         keys.select("doc_id"), "doc_id", "left_semi"
     )
     repeated = keys.where(F.col("copies") > 1).select("doc_id")
-    return drop_copies(rows, repeated).select(*DOCUMENT_KEY, "doc_id", "fetched_at", "body")
+    current = drop_copies(rows, repeated).select(*DOCUMENT_KEY, "doc_id", "fetched_at", "body")
+    return spread(current, fetches, "doc_id")
 
 
 # ---------------------------------------------------------------------------
@@ -174,9 +175,10 @@ def document_validation(fetches: DataFrame) -> DataFrame:
     Columns: doc_id, run_date, segment, is_current, verdict.
     """
     keys = broadcast_if_small(current_keys(fetches))
-    per_doc = drop_copies(
-        fetches.select("doc_id", "run_date", "segment", "http_status", "body"),
-        repeated_ids(fetches),
+    per_doc = spread(
+        drop_copies(fetches.select("doc_id", "run_date", "segment", "http_status", "body"), repeated_ids(fetches)),
+        fetches,
+        "doc_id",
     )
     judged = per_doc.withColumn(
         "doc", F.when(F.col("http_status") == 200, J.parse_document(F.col("body")))

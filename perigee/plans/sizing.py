@@ -20,3 +20,19 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     """``broadcast(df)`` if it has at most ``max_rows`` rows, else ``df`` unchanged."""
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def spread(df: DataFrame, source: DataFrame, *keys: str) -> DataFrame:
+    """Spread ``df`` over the cluster when its ``source`` scan gives too few tasks.
+
+    A handful of large input files (or one file with one row group) is read by
+    a handful of tasks, which then do all of the parsing. When ``source`` has
+    fewer input partitions than the cluster has cores, ``df`` is hash-
+    partitioned by ``keys`` into one partition per core (an explicit count, so
+    adaptive execution keeps it). Inputs that already give enough tasks are
+    left as they are, with no extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if source.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *keys)

@@ -59,3 +59,22 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(conf).exists(hpath)
+
+
+def copy_folder(spark: SparkSession, src: str, dst: str) -> None:
+    """Copy a small table folder on the local disk file by file (no Spark job).
+
+    The bytes pass through this process, so it is meant for local folders only;
+    callers copy tables on shared storage with a Spark job instead.
+    """
+    if not (is_local_path(src) and is_local_path(dst)):
+        raise ValueError("copy_folder copies local folders only")
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    source = jvm.org.apache.hadoop.fs.Path(src)
+    target = jvm.org.apache.hadoop.fs.Path(dst)
+    ok = jvm.org.apache.hadoop.fs.FileUtil.copy(
+        source.getFileSystem(conf), source, target.getFileSystem(conf), target, False, conf
+    )
+    if not ok:
+        raise RuntimeError(f"could not copy {src} to {dst}")
