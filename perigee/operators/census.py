@@ -67,7 +67,7 @@ def listed_objects_total():
 
 def census_mismatch(fetches: DataFrame) -> DataFrame:
     """Current ok or empty documents whose declared element count is not the listed count."""
-    judged = D.judge_current(D.current_documents(fetches))
+    judged = D.with_verdicts(D.current_documents(fetches))
     # The verdict test sits in the generator so that it is not pushed below the parse.
     counts = F.struct(declared_count().alias("element_count"), listed_objects_total().alias("n_objects"))
     rows = judged.select(
@@ -85,7 +85,7 @@ def missing_documents(fetches: DataFrame, start: dt.date, end: dt.date) -> DataF
         .select(F.explode(F.sequence(F.lit(start), F.lit(end))).alias("run_date"), "segment")
     )
     in_range = fetches.where(F.col("run_date").between(F.lit(start), F.lit(end)))
-    judged = D.judge_current(D.current_documents(in_range)).select(*D.DOCUMENT_KEY, "verdict")
+    judged = D.with_verdicts(D.current_documents(in_range)).select(*D.DOCUMENT_KEY, "verdict")
     joined = expected.join(judged, D.DOCUMENT_KEY, "left")
     reason = F.when(F.col("verdict").isNull(), F.lit("no_document")).when(
         F.col("verdict").isin(*D.BLOCKING_VERDICTS), F.col("verdict")

@@ -164,7 +164,7 @@ def with_parsed(docs: DataFrame) -> DataFrame:
     return docs.withColumn("doc", J.parse_document(F.col("body")))
 
 
-def judge_current(current: DataFrame) -> DataFrame:
+def with_verdicts(current: DataFrame) -> DataFrame:
     """Current documents with ``doc`` (parsed) and ``verdict``."""
     return with_parsed(current).withColumn("verdict", verdict(F.lit(200), F.col("doc")))
 

@@ -105,7 +105,7 @@ def flatten_feed(fetches: DataFrame) -> DataFrame:
 
     Columns: run_date, segment and the 16 observation values (no load time).
     """
-    judged = D.judge_current(D.current_documents(fetches))
+    judged = D.with_verdicts(D.current_documents(fetches))
     return flatten_documents(judged).select(*FLAT_COLUMNS)
 
 
@@ -114,7 +114,7 @@ def skipped_objects(fetches: DataFrame) -> DataFrame:
 
     Columns: run_date, segment, date_key, neo_id, name.
     """
-    judged = D.judge_current(D.current_documents(fetches))
+    judged = D.with_verdicts(D.current_documents(fetches))
     objects = listed_objects(judged, ["run_date", "segment"], only=F.col("verdict") == D.OK)
     fields = object_fields(F.col("obj"))
     return objects.where(F.size(D.approaches(F.col("obj"))) == 0).select(
@@ -129,7 +129,7 @@ def off_day_approaches(fetches: DataFrame) -> DataFrame:
     Columns: run_date, segment, date_key, neo_id, observation_date,
     epoch_close_approach.
     """
-    judged = D.judge_current(D.current_documents(fetches))
+    judged = D.with_verdicts(D.current_documents(fetches))
     rows = flatten_documents(judged)
     key_date = F.when(J.date_text_ok(F.col("date_key")), F.try_to_date("date_key", "yyyy-MM-dd"))
     off = F.col("observation_date").isNull() | ~F.col("observation_date").eqNullSafe(key_date)

@@ -48,7 +48,7 @@ class LoadOutcome:
 
 def document_status(current: DataFrame) -> DataFrame:
     """(run_date, segment, doc_id, verdict) of current documents."""
-    return D.judge_current(current).select(*D.DOCUMENT_KEY, "doc_id", "verdict")
+    return D.with_verdicts(current).select(*D.DOCUMENT_KEY, "doc_id", "verdict")
 
 
 def plan_days(status: DataFrame) -> tuple[list[dt.date], list[dt.date]]:
@@ -65,7 +65,7 @@ def plan_days(status: DataFrame) -> tuple[list[dt.date], list[dt.date]]:
 def batch_rows(current: DataFrame, days: list[dt.date]) -> DataFrame:
     """Flattened rows of the given run dates' valid current documents, tagged with run_date."""
     in_days = current.where(F.col("run_date").isin(days))
-    return FL.flatten_documents(D.judge_current(in_days)).select(
+    return FL.flatten_documents(D.with_verdicts(in_days)).select(
         "run_date", *OBSERVATION_VALUE_COLUMNS
     )
 
