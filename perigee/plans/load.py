@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from perigee.operators import documents as D
 from perigee.operators import flatten as FL
 from perigee.plans import layout
+from perigee.plans.sizing import rows_not_in
 from perigee.plans.workspace import cut_lineage, path_exists
 from perigee.sources.tables import OBSERVATION_COLUMNS, OBSERVATION_VALUE_COLUMNS, PARTITION_COLUMN
 
@@ -84,10 +85,7 @@ def not_stored(spark: SparkSession, store: str, rows: DataFrame) -> DataFrame:
     dates = [r[0] for r in rows.select(PARTITION_COLUMN).distinct().collect()]
     if not dates:
         return rows
-    stored = stored_rows_on(spark, store, dates).select(*OBSERVATION_VALUE_COLUMNS).alias("s")
-    candidate = rows.alias("c")
-    cond = [F.col(f"c.{c}").eqNullSafe(F.col(f"s.{c}")) for c in OBSERVATION_VALUE_COLUMNS]
-    return candidate.join(stored, cond, "left_anti")
+    return rows_not_in(rows, stored_rows_on(spark, store, dates), OBSERVATION_VALUE_COLUMNS)
 
 
 def empty_partition(spark: SparkSession, store: str, day: dt.date) -> None:
@@ -185,8 +183,7 @@ def replay_plan(stored: DataFrame, batch: DataFrame, loaded: list[dt.date],
     base = stored.where(wanted & (date.isNull() | ~in_r)).select(*values).unionByName(
         on_day.where(wanted).select(*values)
     )
-    cond = [F.col(f"f.{c}").eqNullSafe(F.col(f"b.{c}")) for c in values]
-    fresh = first.alias("f").join(base.alias("b"), cond, "left_anti")
+    fresh = rows_not_in(first, base, values)
     appended = fresh.select(
         *values,
         F.explode(F.array_repeat(stamp_map[F.col("first.run_date")], F.col("first.m").cast("int")))

@@ -36,3 +36,20 @@ def spread(df: DataFrame, source: DataFrame, *keys: str) -> DataFrame:
     if source.rdd.getNumPartitions() >= cores:
         return df
     return df.repartition(cores, *keys)
+
+
+def rows_not_in(candidates: DataFrame, existing: DataFrame, columns: list[str]) -> DataFrame:
+    """``candidates`` rows with no equal row in ``existing`` (NULL equal to NULL on ``columns``).
+
+    ``existing`` is typically large (whole day partitions) and ``candidates``
+    small (rows about to be appended). The existing rows are first reduced to
+    those matching a candidate with a semi-join against the candidates'
+    distinct values, broadcast when their count allows, so the large side is
+    streamed rather than shuffled; the anti-join then runs on two small sides.
+    """
+    def same(left: str, right: str):
+        return [F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}")) for c in columns]
+
+    wanted = broadcast_if_small(candidates.select(*columns).distinct())
+    matched = existing.select(*columns).alias("e").join(wanted.alias("w"), same("e", "w"), "left_semi")
+    return candidates.alias("c").join(matched.alias("m"), same("c", "m"), "left_anti")

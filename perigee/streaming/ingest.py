@@ -36,6 +36,7 @@ from pyspark.sql.streaming import StreamingQuery
 from perigee.operators import census, checks, documents as D, summary as S
 from perigee.plans import layout, refresh
 from perigee.plans.load import batch_rows, document_status, empty_partition, stored_rows_on
+from perigee.plans.sizing import rows_not_in
 from perigee.plans.workspace import cut_lineage, path_exists, shared_root
 from perigee.sources import raw_store
 from perigee.sources.tables import OBSERVATION_COLUMNS, OBSERVATION_VALUE_COLUMNS, PARTITION_COLUMN
@@ -119,9 +120,8 @@ def table_partitions(spark: SparkSession, folders: IngestFolders, dates: list, l
     wanted = (date.isin(real) if real else F.lit(False)) | (date.isNull() if None in dates else F.lit(False))
     staged_rows = staged_rows.where(wanted)
     on_r = staged_rows.where(in_r & (date <= F.col("run_date"))).select(*OBSERVATION_COLUMNS)
-    off = staged_rows.where(date.isNull() | ~in_r).alias("c")
-    cond = [F.col(f"c.{c}").eqNullSafe(F.col(f"b.{c}")) for c in OBSERVATION_VALUE_COLUMNS]
-    off = off.join(base.select(*OBSERVATION_VALUE_COLUMNS).alias("b"), cond, "left_anti").select(*OBSERVATION_COLUMNS)
+    off = staged_rows.where(date.isNull() | ~in_r)
+    off = rows_not_in(off, base, OBSERVATION_VALUE_COLUMNS).select(*OBSERVATION_COLUMNS)
     return base.unionByName(on_r).unionByName(off)
 
 
