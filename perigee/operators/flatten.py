@@ -189,3 +189,27 @@ def reject_bad_objects(fetches: DataFrame) -> tuple[DataFrame, DataFrame]:
     rejects = doc_rejects.unionByName(list_rejects).unionByName(object_rejects)
     rows = approach_rows(judged.where(F.col("reason").isNull()).drop("reason"), keep).select(*FLAT_COLUMNS)
     return rejects, rows
+
+
+def documents_and_rows(judged: DataFrame, keep: list[str]) -> DataFrame:
+    """Each document's verdict and, for valid documents, their observation rows, in one pass.
+
+    Outer generators keep one row for every document (and every object without
+    approaches), so a single read of the parsed documents gives both the
+    per-document status and the flattened rows. ``is_row`` marks real
+    (object, approach) rows. Columns: ``keep``, verdict, date_key, is_row and
+    the 16 observation values.
+    """
+    ok = F.col("verdict") == D.OK
+    lists = judged.select(
+        *keep, "verdict", F.explode_outer(F.when(ok, D.date_map(F.col("doc")))).alias("date_key", "date_list")
+    )
+    objects = lists.select(
+        *keep, "verdict", "date_key", F.explode_outer(D.objects_of(F.col("date_list"))).alias("obj")
+    )
+    appr = objects.select(
+        *keep, "verdict", "date_key", "obj", F.explode_outer(D.approaches(F.col("obj"))).alias("appr")
+    )
+    cols = {**object_fields(F.col("obj")), **approach_fields(F.col("appr"))}
+    values = [cols[c].alias(c) for c in FLAT_COLUMNS if c in cols]
+    return appr.select(*keep, "verdict", "date_key", F.col("appr").isNotNull().alias("is_row"), *values)

@@ -71,6 +71,18 @@ def batch_rows(current: DataFrame, days: list[dt.date]) -> DataFrame:
     )
 
 
+def parse_once(current: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(status, rows) of current documents from a single, materialised parse.
+
+    ``status`` is (run_date, segment, doc_id, verdict); ``rows`` are the
+    flattened rows of valid documents tagged with run_date.
+    """
+    both = cut_lineage(FL.documents_and_rows(D.with_verdicts(current), [*D.DOCUMENT_KEY, "doc_id"]))
+    status = both.select(*D.DOCUMENT_KEY, "doc_id", "verdict").distinct()
+    rows = both.where("is_row").select("run_date", *OBSERVATION_VALUE_COLUMNS)
+    return status, rows
+
+
 def stored_rows_on(spark: SparkSession, store: str, dates: list[dt.date | None]) -> DataFrame:
     """Stored rows of the given dates only (partition-pruned; NULL selects the NULL partition)."""
     real = [d for d in dates if d is not None]
@@ -128,12 +140,12 @@ def load_documents(spark: SparkSession, current: DataFrame, store: str, days: li
                    loaded_at: dt.datetime) -> LoadOutcome:
     """Load the given run dates' current documents into the store in one job."""
     scoped = current.where(F.col("run_date").isin(days)) if days else current.limit(0)
-    status = cut_lineage(document_status(scoped))
+    status, rows = parse_once(scoped)
     loaded, skipped = plan_days(status)
     failing = status.where(F.col("verdict").isin(*D.BLOCKING_VERDICTS))
     if not loaded:
         return LoadOutcome([], skipped, [], failing)
-    batch = cut_lineage(batch_rows(scoped, loaded))
+    batch = rows.where(F.col("run_date").isin(loaded))
     touched = apply_batch(spark, store, batch, loaded, loaded_at)
     return LoadOutcome(loaded, skipped, touched, failing)
 

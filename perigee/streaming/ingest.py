@@ -35,7 +35,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from perigee.operators import census, checks, documents as D, summary as S
 from perigee.plans import layout, refresh
-from perigee.plans.load import batch_rows, document_status, empty_partition, stored_rows_on
+from perigee.plans.load import empty_partition, parse_once, stored_rows_on
 from perigee.plans.sizing import rows_not_in
 from perigee.plans.workspace import cut_lineage, path_exists, shared_root
 from perigee.sources import raw_store
@@ -172,14 +172,15 @@ class IncrementalIngest:
         self._write_pending(spark, runs, dates)
 
         raw_store.land(winners, f.raw)
-        current = cut_lineage(raw_store.landed_documents(spark, f.raw).where(F.col("run_date").isin(run_list)))
-        status = cut_lineage(document_status(current))
+        current = raw_store.landed_documents(spark, f.raw).where(F.col("run_date").isin(run_list))
+        status, parsed_rows = parse_once(current)
+        status = cut_lineage(status)
         failing = status.where(F.col("verdict").isin(*D.BLOCKING_VERDICTS))
         failing.write.mode("append").parquet(f.quarantine)
         stamp = F.lit(dt.datetime.now(dt.timezone.utc)).cast("timestamp").alias("ingestion_timestamp")
         blocked = _dates(failing, "run_date")
         good_days = [d for d in run_list if d not in blocked]
-        rows = batch_rows(current, good_days).select(*OBSERVATION_VALUE_COLUMNS, stamp, "run_date")
+        rows = parsed_rows.where(F.col("run_date").isin(good_days)).select(*OBSERVATION_VALUE_COLUMNS, stamp, "run_date")
         rows = cut_lineage(rows)
         if rows.take(1):
             rows.repartition("run_date").sortWithinPartitions("run_date", PARTITION_COLUMN).write.mode(
