@@ -47,11 +47,6 @@ class LoadOutcome:
     failing_documents: DataFrame | None = None
 
 
-def document_status(current: DataFrame) -> DataFrame:
-    """(run_date, segment, doc_id, verdict) of current documents."""
-    return D.with_verdicts(current).select(*D.DOCUMENT_KEY, "doc_id", "verdict")
-
-
 def plan_days(status: DataFrame) -> tuple[list[dt.date], list[dt.date]]:
     """(loaded days R, skipped days) from the document verdicts."""
     per_day = status.groupBy("run_date").agg(
@@ -63,14 +58,6 @@ def plan_days(status: DataFrame) -> tuple[list[dt.date], list[dt.date]]:
     return loaded, skipped
 
 
-def batch_rows(current: DataFrame, days: list[dt.date]) -> DataFrame:
-    """Flattened rows of the given run dates' valid current documents, tagged with run_date."""
-    in_days = current.where(F.col("run_date").isin(days))
-    return FL.flatten_documents(D.with_verdicts(in_days)).select(
-        "run_date", *OBSERVATION_VALUE_COLUMNS
-    )
-
-
 def parse_once(current: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(status, rows) of current documents from a single, materialised parse.
 

@@ -49,8 +49,9 @@ def land(current: DataFrame, root: str) -> int:
     if n == 0:
         return 0
     bodies = current.join(broadcast_if_small(changed.select("doc_id")), "doc_id", "left_semi")
+    # Each (run_date, segment) has one current document, so every task writes
+    # whole files for its own documents: no shuffle of bodies is needed.
     (bodies.select("body", *KEY)
-     .repartition(*KEY)
      .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*KEY)
@@ -58,7 +59,7 @@ def land(current: DataFrame, root: str) -> int:
     manifest = changed if stored is None else stored.join(changed.select(*KEY), KEY, "left_anti").unionByName(
         changed.select(*stored.columns)
     )
-    cut_lineage(manifest).coalesce(1).write.mode("overwrite").parquet(f"{root}/{MANIFEST}")
+    cut_lineage(manifest).write.mode("overwrite").parquet(f"{root}/{MANIFEST}")
     return n
 
 

@@ -36,7 +36,7 @@ from pyspark.sql.streaming import StreamingQuery
 from perigee.operators import census, checks, documents as D, summary as S
 from perigee.plans import layout, refresh
 from perigee.plans.load import empty_partition, parse_once, stored_rows_on
-from perigee.plans.sizing import rows_not_in
+from perigee.plans.sizing import broadcast_if_small, rows_not_in
 from perigee.plans.workspace import cut_lineage, path_exists, shared_root
 from perigee.sources import raw_store
 from perigee.sources.tables import OBSERVATION_COLUMNS, OBSERVATION_VALUE_COLUMNS, PARTITION_COLUMN
@@ -62,8 +62,14 @@ def newer_than_stored(fetches: DataFrame, stored_keys: DataFrame | None) -> Data
     best = D.current_documents(fetches)
     if stored_keys is None:
         return best
-    old = stored_keys.select(*D.DOCUMENT_KEY, F.col("doc_id").alias("old_id"), F.col("fetched_at").alias("old_at"))
-    joined = best.join(old, D.DOCUMENT_KEY, "left")
+    # Only the stored entries of this batch's keys matter; the batch's key set
+    # is small, so the (large) stored side is filtered without a shuffle and
+    # the bodies then meet only those few entries.
+    batch_keys = broadcast_if_small(best.select(*D.DOCUMENT_KEY))
+    old = stored_keys.join(batch_keys, D.DOCUMENT_KEY, "left_semi").select(
+        *D.DOCUMENT_KEY, F.col("doc_id").alias("old_id"), F.col("fetched_at").alias("old_at")
+    )
+    joined = best.join(broadcast_if_small(old), D.DOCUMENT_KEY, "left")
     newer = F.col("old_id").isNull() | (
         F.struct("fetched_at", "doc_id") > F.struct(F.col("old_at"), F.col("old_id"))
     )
@@ -194,7 +200,7 @@ class IncrementalIngest:
         if path_exists(spark, f.status):
             keep = spark.read.parquet(f.status).where(~F.col("run_date").isin(run_list))
         new_status = status if keep is None else keep.unionByName(status)
-        cut_lineage(new_status).coalesce(1).write.mode("overwrite").parquet(f.status)
+        cut_lineage(new_status).write.mode("overwrite").parquet(f.status)
 
         dates |= _dates(rows, PARTITION_COLUMN)
         self._write_pending(spark, runs, dates)
