@@ -226,17 +226,27 @@ class IncrementalIngest:
         self._write_pending(spark, set(), [])
 
 
-def run_incremental_ingest(spark: SparkSession, stream: DataFrame, starting_table: DataFrame,
-                           root: str | None = None) -> IngestFolders:
-    """Process every fetch available in ``stream`` and stop (restartable)."""
+def start_incremental_ingest(spark: SparkSession, stream: DataFrame, starting_table: DataFrame,
+                             root: str | None = None, every: str | None = None) -> tuple[StreamingQuery, IngestFolders]:
+    """Start the ingest stream.
+
+    With ``every`` (e.g. ``"30 minutes"``) it keeps running on that
+    processing-time trigger; without it, it processes what is available and
+    stops. Restarting with the same ``root`` resumes from its checkpoint.
+    """
     folders = IngestFolders(root or f"{shared_root(spark)}/perigee/incremental")
     prepare_ingest(spark, folders, starting_table)
-    query: StreamingQuery = (
-        stream.writeStream.foreachBatch(IncrementalIngest(folders))
-        .option("checkpointLocation", folders.checkpoint)
-        .trigger(availableNow=True)
-        .start()
+    writer = stream.writeStream.foreachBatch(IncrementalIngest(folders)).option(
+        "checkpointLocation", folders.checkpoint
     )
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    return writer.start(), folders
+
+
+def run_incremental_ingest(spark: SparkSession, stream: DataFrame, starting_table: DataFrame,
+                           root: str | None = None) -> IngestFolders:
+    """Process every fetch available in ``stream`` and stop (restartable)."""
+    query, folders = start_incremental_ingest(spark, stream, starting_table, root)
     query.awaitTermination()
     return folders
 
