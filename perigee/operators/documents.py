@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from perigee.functions import json_fields as J
-from perigee.plans.sizing import broadcast_if_small, spread
+from perigee.plans.sizing import BROADCAST_ROW_LIMIT, broadcast_if_small, spread
 
 DOCUMENT_KEY = ["run_date", "segment"]
 
@@ -54,13 +54,15 @@ def repeated_ids(fetches: DataFrame) -> DataFrame:
     return fetches.groupBy("doc_id").agg(F.count(F.lit(1)).alias("copies")).where("copies > 1").select("doc_id")
 
 
-def drop_copies(rows: DataFrame, repeated: DataFrame) -> DataFrame:
+def drop_copies(rows: DataFrame, repeated: DataFrame, sized: bool = False) -> DataFrame:
     """Keep one row per doc_id.
 
     Single deliveries pass through untouched; only rows whose doc_id is in
-    ``repeated`` go through a (small) shuffle to drop the copies.
+    ``repeated`` go through a (small) shuffle to drop the copies. ``sized``
+    says the caller has already bounded ``repeated`` (and broadcast it).
     """
-    repeated = broadcast_if_small(repeated)
+    if not sized:
+        repeated = broadcast_if_small(repeated)
     single = rows.join(repeated, "doc_id", "left_anti")
     copies = rows.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     return single.unionByName(copies)
@@ -71,12 +73,15 @@ def current_documents(fetches: DataFrame) -> DataFrame:
 
     Columns: run_date, segment, doc_id, fetched_at, body.
     """
-    keys = broadcast_if_small(current_keys(fetches))
+    keys = current_keys(fetches)
+    small = keys.limit(BROADCAST_ROW_LIMIT + 1).count() <= BROADCAST_ROW_LIMIT
     rows = fetches.where(F.col("http_status") == 200).join(
-        keys.select("doc_id"), "doc_id", "left_semi"
+        F.broadcast(keys.select("doc_id")) if small else keys.select("doc_id"), "doc_id", "left_semi"
     )
+    # Repeated deliveries are a subset of the keys, so the same count bounds them.
     repeated = keys.where(F.col("copies") > 1).select("doc_id")
-    current = drop_copies(rows, repeated).select(*DOCUMENT_KEY, "doc_id", "fetched_at", "body")
+    repeated = F.broadcast(repeated) if small else broadcast_if_small(repeated)
+    current = drop_copies(rows, repeated, sized=True).select(*DOCUMENT_KEY, "doc_id", "fetched_at", "body")
     return spread(current, fetches, "doc_id")
 
 
