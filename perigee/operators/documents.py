@@ -4,10 +4,10 @@ A (run_date, segment) may be fetched many times. Its *current* document is the
 HTTP 200 fetch with the latest ``fetched_at``, ties going to the larger
 ``doc_id``; a fetch delivered twice (same ``doc_id``) is one fetch.
 
-The choice is made on the narrow key columns only. The bodies (up to a few MB
-each) are then picked by a semi-join against that key table, which is
-broadcast when its size allows, so bodies are not shuffled to find the latest
-fetch.
+The choice is made on the narrow key columns only, and that small key table is
+materialised once. The bodies (up to a few MB each) are then picked by a
+semi-join against it, broadcast when its size allows, so bodies are not
+shuffled to find the latest fetch.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from perigee.functions import json_fields as J
 from perigee.plans.sizing import BROADCAST_ROW_LIMIT, broadcast_if_small, spread
+from perigee.plans.workspace import cut_lineage
 
 DOCUMENT_KEY = ["run_date", "segment"]
 
@@ -73,7 +74,8 @@ def current_documents(fetches: DataFrame) -> DataFrame:
 
     Columns: run_date, segment, doc_id, fetched_at, body.
     """
-    keys = current_keys(fetches)
+    # The key table is small and used several times: materialise it once.
+    keys = cut_lineage(current_keys(fetches))
     small = keys.limit(BROADCAST_ROW_LIMIT + 1).count() <= BROADCAST_ROW_LIMIT
     rows = fetches.where(F.col("http_status") == 200).join(
         F.broadcast(keys.select("doc_id")) if small else keys.select("doc_id"), "doc_id", "left_semi"
@@ -179,7 +181,7 @@ def document_validation(fetches: DataFrame) -> DataFrame:
 
     Columns: doc_id, run_date, segment, is_current, verdict.
     """
-    keys = broadcast_if_small(current_keys(fetches))
+    keys = broadcast_if_small(cut_lineage(current_keys(fetches)))
     per_doc = spread(
         drop_copies(fetches.select("doc_id", "run_date", "segment", "http_status", "body"), repeated_ids(fetches)),
         fetches,
