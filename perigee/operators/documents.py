@@ -13,6 +13,7 @@ shuffled to find the latest fetch.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from perigee.functions import json_fields as J
@@ -30,24 +31,47 @@ OK = "ok"
 BLOCKING_VERDICTS = (INVALID_JSON, FAILED)
 
 
+def located(fetches: DataFrame) -> DataFrame | None:
+    """``fetches`` with its rows' physical position (file, row), or None if not read from files.
+
+    Copies of one fetch are identical, so choosing the copy at the smallest
+    position keeps exactly one of them without comparing bodies.
+    """
+    try:
+        return fetches.select(
+            "*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")
+        )
+    except AnalysisException:
+        return None
+
+
 def current_keys(fetches: DataFrame) -> DataFrame:
-    """(run_date, segment, doc_id, copies) of each current document."""
+    """(run_date, segment, doc_id, copies) of each current document.
+
+    When the fetches come from files, also the position (``_file``, ``_row``)
+    of the one copy to keep.
+    """
+    positioned = located(fetches)
+    source = positioned if positioned is not None else fetches
+    extra = [F.min(F.struct("_file", "_row")).alias("pos")] if positioned is not None else []
     per_doc = (
-        fetches.where(F.col("http_status") == 200)
+        source.where(F.col("http_status") == 200)
         .groupBy("doc_id")
         .agg(
             F.first("run_date").alias("run_date"),
             F.first("segment").alias("segment"),
             F.max("fetched_at").alias("fetched_at"),
             F.count(F.lit(1)).alias("copies"),
+            *extra,
         )
     )
-    latest = F.max(F.struct("fetched_at", "doc_id", "copies"))
-    return (
-        per_doc.groupBy(*DOCUMENT_KEY)
-        .agg(latest.alias("latest"))
-        .select(*DOCUMENT_KEY, "latest.doc_id", "latest.copies")
-    )
+    carried = ["copies", "pos"] if positioned is not None else ["copies"]
+    latest = F.max(F.struct("fetched_at", "doc_id", *carried))
+    keys = per_doc.groupBy(*DOCUMENT_KEY).agg(latest.alias("latest"))
+    cols = [*DOCUMENT_KEY, "latest.doc_id", "latest.copies"]
+    if positioned is not None:
+        cols += [F.col("latest.pos._file").alias("_file"), F.col("latest.pos._row").alias("_row")]
+    return keys.select(*cols)
 
 
 def repeated_ids(fetches: DataFrame) -> DataFrame:
@@ -56,7 +80,7 @@ def repeated_ids(fetches: DataFrame) -> DataFrame:
 
 
 def drop_copies(rows: DataFrame, repeated: DataFrame, sized: bool = False) -> DataFrame:
-    """Keep one row per doc_id.
+    """Keep one row per doc_id, for rows whose physical position is unknown.
 
     Single deliveries pass through untouched; only rows whose doc_id is in
     ``repeated`` go through a (small) shuffle to drop the copies. ``sized``
@@ -77,14 +101,32 @@ def current_documents(fetches: DataFrame) -> DataFrame:
     # The key table is small and used several times: materialise it once.
     keys = cut_lineage(current_keys(fetches))
     small = keys.limit(BROADCAST_ROW_LIMIT + 1).count() <= BROADCAST_ROW_LIMIT
+    out = [*DOCUMENT_KEY, "doc_id", "fetched_at", "body"]
+    positioned = located(fetches)
+    if positioned is not None:
+        # One scan of the bodies keeps exactly the chosen copy of each current fetch.
+        chosen = keys.select("doc_id", "_file", "_row")
+        current = positioned.join(F.broadcast(chosen) if small else chosen, ["doc_id", "_file", "_row"], "left_semi")
+        return spread(current.select(*out), fetches, "doc_id")
     rows = fetches.where(F.col("http_status") == 200).join(
         F.broadcast(keys.select("doc_id")) if small else keys.select("doc_id"), "doc_id", "left_semi"
     )
     # Repeated deliveries are a subset of the keys, so the same count bounds them.
     repeated = keys.where(F.col("copies") > 1).select("doc_id")
     repeated = F.broadcast(repeated) if small else broadcast_if_small(repeated)
-    current = drop_copies(rows, repeated, sized=True).select(*DOCUMENT_KEY, "doc_id", "fetched_at", "body")
-    return spread(current, fetches, "doc_id")
+    return spread(drop_copies(rows, repeated, sized=True).select(*out), fetches, "doc_id")
+
+
+def one_copy_each(fetches: DataFrame) -> DataFrame:
+    """Every fetch once (copies dropped), with one scan when positions are known."""
+    positioned = located(fetches)
+    if positioned is None:
+        return drop_copies(fetches, repeated_ids(fetches))
+    first = cut_lineage(
+        positioned.groupBy("doc_id").agg(F.min(F.struct("_file", "_row")).alias("pos"))
+        .select("doc_id", F.col("pos._file").alias("_file"), F.col("pos._row").alias("_row"))
+    )
+    return positioned.join(broadcast_if_small(first), ["doc_id", "_file", "_row"], "left_semi").select(*fetches.columns)
 
 
 # ---------------------------------------------------------------------------
@@ -183,7 +225,7 @@ def document_validation(fetches: DataFrame) -> DataFrame:
     """
     keys = broadcast_if_small(cut_lineage(current_keys(fetches)))
     per_doc = spread(
-        drop_copies(fetches.select("doc_id", "run_date", "segment", "http_status", "body"), repeated_ids(fetches)),
+        one_copy_each(fetches).select("doc_id", "run_date", "segment", "http_status", "body"),
         fetches,
         "doc_id",
     )
