@@ -91,8 +91,11 @@ def fresh_summary(spark: SparkSession, data_dir: str) -> str:
     key = (spark.sparkContext.applicationId, data_dir.rstrip("/"))
     source = _SUMMARIES.get(key)
     if source is None or not path_exists(spark, source):
+        from perigee.operators import summary
+
+        # Same rows as the stored table; the input is read instead of its day files.
         source = new_folder(spark, "daily-summary")
-        refresh.build_summary(spark, observation_store(spark, data_dir), source)
+        refresh.write_summary(summary.daily_summary_with_sketch(tables.observations(spark, data_dir), exact=True), source)
         _SUMMARIES[key] = source
     path = new_folder(spark, "daily-summary")
     if is_local_path(path):

@@ -10,6 +10,7 @@ works the same way in development as on a cluster.
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import uuid
 
@@ -62,19 +63,24 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def copy_folder(spark: SparkSession, src: str, dst: str) -> None:
-    """Copy a small table folder on the local disk file by file (no Spark job).
+    """Copy a table folder on the local disk without a Spark job.
 
-    The bytes pass through this process, so it is meant for local folders only;
-    callers copy tables on shared storage with a Spark job instead.
+    Files are hard-linked where the disk allows it: Spark never changes a
+    written file, it only adds new files and removes old ones, so the copy and
+    the original stay independent. This is for local folders only; callers
+    copy tables on shared storage with a Spark job instead.
     """
     if not (is_local_path(src) and is_local_path(dst)):
         raise ValueError("copy_folder copies local folders only")
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    source = jvm.org.apache.hadoop.fs.Path(src)
-    target = jvm.org.apache.hadoop.fs.Path(dst)
-    ok = jvm.org.apache.hadoop.fs.FileUtil.copy(
-        source.getFileSystem(conf), source, target.getFileSystem(conf), target, False, conf
-    )
-    if not ok:
-        raise RuntimeError(f"could not copy {src} to {dst}")
+
+    def link_or_copy(a: str, b: str) -> None:
+        try:
+            os.link(a, b)
+        except OSError:
+            shutil.copy2(a, b)
+
+    shutil.copytree(_local(src), _local(dst), copy_function=link_or_copy)
+
+
+def _local(path: str) -> str:
+    return path.replace("file:", "", 1) if path.startswith("file:") else path
