@@ -30,27 +30,17 @@ NUMERAL_PATTERN = "\\A[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?\\z"
 # Dates in the feed are ISO calendar dates, YYYY-MM-DD.
 ISO_DATE_PATTERN = "\\A[0-9]{4}-[0-9]{2}-[0-9]{2}\\z"
 
-# JSON white space, which may surround a document.
-JSON_SPACE_CHARS = " \t\n\r"
-
-
 def parse_document(body: Column) -> Column:
-    """Parse a response body into a VARIANT; NULL if it is not one JSON value.
+    """Parse a response body into a VARIANT; NULL unless it is exactly one JSON value.
 
-    ``try_parse_json`` stops after the first complete value, so a body with
-    text after it also has to end with the closing character of the value it
-    starts with.
+    ``try_parse_json`` stops after the first complete value, so the body is
+    parsed wrapped in brackets: one value gives an array of one element, while
+    text after the value, a second value or an empty body gives an invalid or
+    differently sized array.
     """
-    parsed = F.try_parse_json(body)
-    opener = F.substring(F.ltrim(body, F.lit(JSON_SPACE_CHARS)), 1, 1)
-    closer = F.substring(F.rtrim(body, F.lit(JSON_SPACE_CHARS)), -1, 1)
-    well_closed = (
-        F.when(opener == "{", closer == "}")
-        .when(opener == "[", closer == "]")
-        .when(opener == '"', closer == '"')
-        .otherwise(F.lit(True))
-    )
-    return F.when(well_closed, parsed)
+    wrapped = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    items = F.try_variant_get(wrapped, "$", "array<variant>")
+    return F.when(F.size(items) == 1, F.variant_get(wrapped, "$[0]", "variant"))
 
 
 def field(node: Column, path: str) -> Column:

@@ -109,6 +109,10 @@ def test_failing_object_fails_document(spark, change):
         ('{"near_earth_objects": {"2024-01-01": [{"close_approach_data": null}]}}', "empty"),
         ('{"near_earth_objects": {"2024-01-01": [{"close_approach_data": [{}]}]}', "invalid_json"),
         ('{"near_earth_objects": {}} trailing', "invalid_json"),
+        ('{"near_earth_objects": {}} {"near_earth_objects": {}}', "invalid_json"),
+        ('{"near_earth_objects": {}}, {"near_earth_objects": {}}', "invalid_json"),
+        ("   ", "invalid_json"),
+        ('  {"near_earth_objects": {}}\n', "empty"),
         ("<html>busy</html>", "invalid_json"),
     ],
 )
