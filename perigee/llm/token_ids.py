@@ -24,32 +24,41 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+class _Words(dict):
+    """Packed ids of the words seen so far; a new word is encoded when first looked up."""
+
+    def __init__(self, tokenizer: Tokenizer, dtype: np.dtype):
+        super().__init__()
+        self.tokenizer, self.dtype = tokenizer, dtype
+
+    def __missing__(self, word: bytes) -> bytes:
+        # A mark after a letter is always a token of its own, so "end." needs no entry beside "end".
+        if word[-1:] in (b".", b",") and word[-2:-1].isalpha() and b"<|" not in word:
+            ids = self[word[:-1]] + self[word[-1:]]
+        else:
+            encoded = self.tokenizer.encode_batch_fast([word.decode("utf-8", "replace")], add_special_tokens=False)
+            ids = np.array(encoded[0].ids, self.dtype).tobytes()
+        self[word] = ids
+        return ids
+
+
 class TextEncoder:
     """Encodes UTF-8 texts to packed little-endian ids of ``dtype``."""
 
     def __init__(self, tokenizer_path: str, dtype: str = "<u4"):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
-        self.dtype = np.dtype(dtype)
-        self.end = np.array([END_OF_DOCUMENT], self.dtype).tobytes()
-        self.known: dict[bytes, bytes] = {}
+        self.words = _Words(self.tokenizer, np.dtype(dtype))
+        self.end = np.array([END_OF_DOCUMENT], dtype).tobytes()
 
     def encode(self, text: bytes | None) -> bytes:
         """Ids of the whole text and the end id; a null text is an empty one."""
-        known = self.known
         text = text or b""
+        if len(self.words) > WORDS_KEPT:
+            self.words.clear()
         # Special tokens such as <|endoftext|> are case-sensitive, all else is lower-cased anyway.
         words = (text if b"<|" in text else text.lower()).split()
-        new = [w for w in set(words) if w not in known]
-        if new:
-            if len(known) + len(new) > WORDS_KEPT:
-                known.clear()
-                new = list(set(words))
-            encoded = self.tokenizer.encode_batch_fast(
-                [w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
-            for word, e in zip(new, encoded):
-                known[word] = np.array(e.ids, self.dtype).tobytes()
-        return b"".join(map(known.__getitem__, words)) + self.end
+        return b"".join(map(self.words.__getitem__, words)) + self.end
 
 
 @lru_cache(maxsize=2)
