@@ -124,7 +124,10 @@ def train_language_network(labelled: DataFrame, text_col: str = "text", lang_col
     """
     text = F.col(text_col)
     place = F.pmod(F.xxhash64(text), F.greatest(F.length(text) - TRAINING_CHARACTERS, F.lit(1))).cast("int") + 1
-    rows = (labelled.where(F.col(lang_col).isNotNull() & text.rlike(r"\p{L}"))
+    known = labelled.where(F.col(lang_col).isNotNull())
+    # Thinned out first: every task sends its share of the ordered sample to the driver.
+    part = min(1.0, 2 * texts / max(1, known.count()))
+    rows = (known.sample(part, seed=0).where(text.rlike(r"\p{L}"))
             .select(F.lower(F.substring(text, place, F.lit(TRAINING_CHARACTERS))).alias("part"), F.col(lang_col).cast("string").alias("lang"))
             .orderBy(F.xxhash64("part"), "lang").limit(texts).collect())
     return ByteNetwork.train([r.part.encode() for r in rows], [r.lang for r in rows]) if rows else None

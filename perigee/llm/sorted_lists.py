@@ -20,8 +20,8 @@ from perigee.llm.vector_shards import SHARD_VECTORS, search_shards, usable
 SCALE = 1024
 #: Components are whole numbers below this, so that sums of products are exact in doubles.
 LARGEST = 2**22
-#: Parts in which a list is read; bounds are compared after each.
-STEPS = 12
+#: Percent of the lists read when bounds are compared.
+DEPTHS = (40, 60, 75, 88, 100)
 
 
 def sort_lists(vectors: np.ndarray) -> bytes:
@@ -29,25 +29,20 @@ def sort_lists(vectors: np.ndarray) -> bytes:
     return np.argsort(vectors, axis=0, kind="stable").T.astype("<i4").tobytes()
 
 
-def read_lists(query: np.ndarray, vectors: np.ndarray, lists: np.ndarray, ranks: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+def read_lists(query: np.ndarray, vectors: np.ndarray, lists: np.ndarray, values: np.ndarray, ranks: np.ndarray,
+               k: int) -> tuple[np.ndarray, np.ndarray]:
     """All rows that can be among the ``k`` best, and their exact scores."""
-    dims, n = lists.shape
-    along = np.arange(dims)[:, None]
+    n = len(vectors)
     falls = query > 0
-    order = np.where(falls[:, None], lists[:, ::-1], lists)
-    far_end = query * vectors[order[:, -1], np.arange(dims)]
-    known, alive = np.zeros(n), np.arange(n)
-    depth = 0
-    for end in np.linspace(0, n, STEPS + 1).astype(int)[1:]:
-        if end == depth:
-            continue
-        rows = order[:, depth:end]
-        known += np.bincount(rows.ravel(), (vectors[rows, along] * query[:, None]).ravel(), n)
+    far_end = query * np.where(falls, values[:, 0], values[:, -1])
+    known, alive, depth = np.zeros(n), np.arange(n), 0
+    for end in sorted({-(-n * part // 100) for part in DEPTHS}):
+        for side, part in ((falls, slice(n - end, n - depth)), (~falls, slice(depth, end))):
+            known += np.bincount(lists[side, part].ravel(), (values[side, part] * query[side, None]).ravel(), n)
         depth = end
-        last = query * vectors[order[:, depth - 1], np.arange(dims)]
-        place = np.where(falls, n - 1 - ranks[alive], ranks[alive])
-        unread = place >= depth
-        lower, upper = known[alive] + unread @ far_end, known[alive] + unread @ last
+        last = query * np.where(falls, values[:, n - depth], values[:, depth - 1])
+        unread = np.where(falls, ranks[alive] < n - depth, ranks[alive] >= depth).astype(float)
+        lower, upper = known[alive] + (unread @ np.stack([far_end, last], axis=1)).T
         if len(alive) > k:
             alive = alive[upper >= np.partition(lower, -k)[-k]]
         if len(alive) <= k:
@@ -56,11 +51,13 @@ def read_lists(query: np.ndarray, vectors: np.ndarray, lists: np.ndarray, ranks:
 
 
 def _search(queries: np.ndarray, vectors: np.ndarray, index: bytes, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    lists = np.frombuffer(index, "<i4").reshape(vectors.shape[1], len(vectors))
+    lists = np.frombuffer(index, "<i4").reshape(vectors.shape[1], len(vectors)).astype(np.int64)
+    along = np.arange(len(lists))[:, None]
     ranks = np.empty(vectors.shape, np.int32)
-    ranks[lists, np.arange(vectors.shape[1])[:, None]] = np.arange(len(vectors))
+    ranks[lists, along] = np.arange(len(vectors))
+    values = vectors[lists, along]
     for query in queries:
-        found, scores = read_lists(query, vectors, lists, ranks, k)
+        found, scores = read_lists(query, vectors, lists, values, ranks, k)
         yield found, scores.astype(np.int64)
 
 
