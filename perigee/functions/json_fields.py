@@ -30,17 +30,22 @@ NUMERAL_PATTERN = "\\A[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?\\z"
 # Dates in the feed are ISO calendar dates, YYYY-MM-DD.
 ISO_DATE_PATTERN = "\\A[0-9]{4}-[0-9]{2}-[0-9]{2}\\z"
 
+# Closes the array in which a body is parsed.
+END_MARK = "end of body"
+
+
 def parse_document(body: Column) -> Column:
     """Parse a response body into a VARIANT; NULL unless it is exactly one JSON value.
 
     ``try_parse_json`` stops after the first complete value, so the body is
-    parsed wrapped in brackets: one value gives an array of one element, while
-    text after the value, a second value or an empty body gives an invalid or
-    differently sized array.
+    parsed as the first element of an array that ends with a mark. Text after
+    the value closes the array early or adds elements: then the mark is not
+    the second and last element. The array is bound once, so a body is parsed once.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
-    items = F.try_variant_get(wrapped, "$", "array<variant>")
-    return F.when(F.size(items) == 1, F.variant_get(wrapped, "$[0]", "variant"))
+    wrapped = F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{END_MARK}"]')))
+    whole = F.transform(F.array(F.try_variant_get(wrapped, "$", "array<variant>")), lambda items: F.when(
+        (F.size(items) == 2) & (F.try_variant_get(F.get(items, F.lit(1)), "$", "string") == END_MARK), F.get(items, F.lit(0))))
+    return F.get(whole, F.lit(0))
 
 
 def field(node: Column, path: str) -> Column:

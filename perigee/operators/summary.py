@@ -86,7 +86,8 @@ def daily_summary_with_sketch(obs: DataFrame, exact: bool = False) -> DataFrame:
     With ``exact`` the stored ``unique_neos`` is an exact distinct count (the
     sketch is still kept for merging days into weeks or ranges).
     """
-    sketch = F.hll_sketch_agg(F.col("neo_id"), SKETCH_LG_K)
+    # The sketch skips empty strings, so ids get a prefix.
+    sketch = F.hll_sketch_agg(F.concat(F.lit("#"), F.col("neo_id")), SKETCH_LG_K)
     unique = F.count_distinct("neo_id") if exact else F.lit(0)
     out = obs.groupBy("observation_date").agg(*metric_columns(unique), sketch.alias("neo_sketch"))
     if not exact:

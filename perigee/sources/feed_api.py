@@ -20,6 +20,7 @@ service cannot be reached.
 from __future__ import annotations
 
 import datetime as dt
+import http.client
 import time
 import urllib.error
 import urllib.parse
@@ -81,7 +82,7 @@ class FeedReader(DataSourceReader):
                     yield resp.status, resp.read().decode("utf-8"), dt.datetime.now(dt.timezone.utc)
             except urllib.error.HTTPError as err:
                 yield err.code, err.read().decode("utf-8", "replace"), dt.datetime.now(dt.timezone.utc)
-            except (urllib.error.URLError, TimeoutError) as err:
+            except (OSError, http.client.HTTPException) as err:
                 yield 599, f"transport error: {type(err).__name__}", dt.datetime.now(dt.timezone.utc)
 
     def _recorded(self, day: str, segment: str):

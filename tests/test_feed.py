@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import feed_model as M
-from conftest import bag, fetch_rows
+from row_compare import bag, fetch_rows
 from perigee.operators import documents as D
 from perigee.operators import flatten as FL
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 import feed_model as M
-from conftest import bag, fetch_rows
+from row_compare import bag, fetch_rows
 from perigee.operators import census, flatten
 
 FOLDERS = ["sf0.01", "odd"]

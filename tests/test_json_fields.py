@@ -72,3 +72,10 @@ def test_numbers_given_as_json_numbers(spark):
         *[J.to_number(J.field(F.col("v"), k)).alias(k) for k in "abcdef"]
     ).first()
     assert (v.a, v.b, v.c, v.d, v.e, v.f) == (35.286945187256634, 100000.0, -0.5, None, None, 0.0)
+
+
+def test_text_after_the_value_is_no_document(spark):
+    bodies = ['{"near_earth_objects": {}}], junk', '{"a": 1}]', '{"a": 1} {"b": 2}', "1, 2", "", '{"a": 1}']
+    rows = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "i int, body string")
+    good = rows.select("i", J.parse_document(F.col("body")).alias("doc")).where("doc is not null")
+    assert [r.i for r in good.select("i").collect()] == [5]

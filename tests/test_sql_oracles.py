@@ -5,7 +5,7 @@ from __future__ import annotations
 import duckdb
 import pytest
 
-from conftest import bag
+from row_compare import bag
 from perigee.jobs import ledger, quality, reports, tables
 
 PAIRS = {

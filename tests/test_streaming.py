@@ -8,7 +8,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 import feed_model as M
-from conftest import bag, fetch_rows
+from row_compare import bag, fetch_rows
 from perigee.operators import census
 from perigee.operators import summary as S
 from perigee.plans import layout, refresh

@@ -10,7 +10,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import bag
+from row_compare import bag
 from perigee.operators import documents as D
 from perigee.plans import layout
 from perigee.sources import raw_store, tables
