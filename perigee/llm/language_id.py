@@ -157,7 +157,8 @@ def identify_languages(docs: DataFrame, network: ByteNetwork | None, text_col: s
             yield pd.DataFrame({"lang_pred": labels, "score": scores})
 
     text = F.when(F.col(text_col).rlike(r"\p{L}"), F.lower(F.col(text_col)).cast("binary"))
-    found = docs.withColumn("_identified", identify(text))
+    # As a nondeterministic function it runs once per text, even where the caller filters by its result.
+    found = docs.withColumn("_identified", identify.asNondeterministic()(text))
     return found.withColumns({"lang_pred": F.col("_identified.lang_pred"), "score": F.col("_identified.score")}).drop("_identified")
 
 

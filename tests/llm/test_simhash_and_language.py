@@ -86,3 +86,10 @@ def test_texts_without_letters_and_nothing_to_learn(spark):
     assert [r.lang_pred for r in identify_languages(docs, train_language_network(docs.withColumn("lang", F.lit("de")))).collect()] == ["und", "und", "und", "de"]
     assert train_language_network(docs.withColumn("lang", F.lit(None))) is None
     assert identify_languages(docs, None).where("lang_pred = 'und'").count() == 4
+
+
+def test_filtered_predictions_run_the_network_once(spark):
+    docs = spark.createDataFrame([("Das ist gut", "de"), ("this is good", "en")], "text string, lang string")
+    found = identify_languages(docs, train_language_network(docs)).where("lang_pred <> 'und' AND score > 0.1")
+    assert found._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    assert found.count() == 2
