@@ -73,7 +73,7 @@ def fresh_store(spark: SparkSession, data_dir: str) -> str:
 
     source = observation_store(spark, data_dir)
     path = new_folder(spark, "observations")
-    if is_local_path(path):
+    if is_local_path(spark, path):
         copy_folder(spark, source, path)
     else:
         copy_table(tables.observations(spark, data_dir), path)
@@ -98,7 +98,7 @@ def fresh_summary(spark: SparkSession, data_dir: str) -> str:
         refresh.write_summary(summary.daily_summary_with_sketch(tables.observations(spark, data_dir), exact=True), source)
         _SUMMARIES[key] = source
     path = new_folder(spark, "daily-summary")
-    if is_local_path(path):
+    if is_local_path(spark, path):
         copy_folder(spark, source, path)
     else:
         refresh.write_summary(refresh.read_summary(spark, source, with_sketch=True), path)

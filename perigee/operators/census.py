@@ -16,9 +16,11 @@ from perigee.operators import documents as D
 
 
 def declared_count():
-    """element_count as declared: 0 when absent, NULL when null or not an integer."""
+    """element_count as declared: 0 when absent, NULL when it is not a JSON number with a whole value."""
     value = J.field(F.col("doc"), "element_count")
-    return F.when(value.isNull(), F.lit(0).cast("bigint")).otherwise(F.try_variant_get(value, "$", "bigint"))
+    number = F.try_variant_get(value, "$", "double")
+    whole = F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)") & (number % 1 == 0)
+    return F.when(value.isNull(), F.lit(0).cast("bigint")).when(whole, F.try_variant_get(value, "$", "bigint"))
 
 
 def census_of(parsed: DataFrame) -> DataFrame:

@@ -48,18 +48,20 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
+def _located(spark: SparkSession, path: str):
+    """The path and its file system as Spark sees them: without a scheme, the cluster's default."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def is_local_path(spark: SparkSession, path: str) -> bool:
+    return _located(spark, path)[1].getUri().getScheme() == "file"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """True if ``path`` exists, for local and Hadoop-compatible stores alike."""
-    if is_local_path(path):
-        return os.path.exists(path.replace("file:", "", 1) if path.startswith("file:") else path)
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(conf).exists(hpath)
+    """True if ``path`` exists in the file system that Spark itself would read it from."""
+    hpath, files = _located(spark, path)
+    return files.exists(hpath)
 
 
 def copy_folder(spark: SparkSession, src: str, dst: str) -> None:
@@ -70,7 +72,7 @@ def copy_folder(spark: SparkSession, src: str, dst: str) -> None:
     the original stay independent. This is for local folders only; callers
     copy tables on shared storage with a Spark job instead.
     """
-    if not (is_local_path(src) and is_local_path(dst)):
+    if not (is_local_path(spark, src) and is_local_path(spark, dst)):
         raise ValueError("copy_folder copies local folders only")
 
     def link_or_copy(a: str, b: str) -> None:

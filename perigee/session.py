@@ -13,6 +13,8 @@ JOB_CONFIG = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # A JSON object may repeat a key; the last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
@@ -34,8 +36,8 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None,
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions or cores))
         .config("spark.driver.memory", "8g")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
-        # Commit task output once instead of renaming it twice.
-        .config("spark.hadoop.mapreduce.fileoutputcommitter.algorithm.version", "2")
+        # Output appears only when the whole job commits, so a failed append leaves no rows behind.
+        .config("spark.hadoop.mapreduce.fileoutputcommitter.algorithm.version", "1")
     )
     for key, value in JOB_CONFIG.items():
         builder = builder.config(key, value)

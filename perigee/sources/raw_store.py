@@ -41,9 +41,12 @@ def land(current: DataFrame, root: str) -> int:
     spark = current.sparkSession
     keys = current.select(*KEY, "doc_id", "fetched_at")
     stored = read_manifest(spark, root)
-    changed = keys if stored is None else keys.join(
-        stored.select(*KEY, "doc_id"), [*KEY, "doc_id"], "left_anti"
-    )
+    changed = keys
+    if stored is not None:
+        # The newest fetch wins; of two made at the same time, the one with the larger id.
+        held = stored.select(*KEY, F.struct("fetched_at", "doc_id").alias("held"))
+        changed = keys.join(held, KEY, "left").where(
+            F.col("held").isNull() | (F.struct("fetched_at", "doc_id") > F.col("held"))).drop("held")
     changed = cut_lineage(changed)
     n = changed.count()
     if n == 0:

@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from perigee.functions import json_fields as J
+from perigee.operators.census import declared_count
 
 WHITESPACE = [chr(c) for c in range(0x3001) if chr(c).isspace()]
 NUMERAL = re.compile(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?")
@@ -79,3 +80,15 @@ def test_text_after_the_value_is_no_document(spark):
     rows = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "i int, body string")
     good = rows.select("i", J.parse_document(F.col("body")).alias("doc")).where("doc is not null")
     assert [r.i for r in good.select("i").collect()] == [5]
+
+
+def test_the_last_of_repeated_keys_counts(spark):
+    rows = spark.createDataFrame([('{"a": 1, "a": 2}',)], "body string")
+    assert rows.select(J.as_text(J.field(J.parse_document(F.col("body")), "a"))).first()[0] == "2"
+
+
+def test_declared_counts_are_whole_json_numbers(spark):
+    declared = ["12", "12.0", "5.7", '"12"', "null", "true", "0"]
+    rows = spark.createDataFrame([(i, f'{{"element_count": {d}}}') for i, d in enumerate(declared)] + [(9, "{}")], "i int, body string")
+    got = rows.select("i", J.parse_document(F.col("body")).alias("doc")).select("i", declared_count()).orderBy("i").collect()
+    assert [r[1] for r in got] == [12, 12, None, None, None, None, 0, 0]

@@ -52,6 +52,8 @@ def test_raw_round_trip_keeps_bytes(spark):
     assert before == after
     # Landing the same documents again writes nothing.
     assert raw_store.land(D.current_documents(fetches.unionByName(newer)), root) == 0
+    # An older fetch never replaces a newer one.
+    assert raw_store.land(D.current_documents(fetches), root) == 0
 
 
 def test_clustered_write_orders_rows_within_each_day(spark, root):
