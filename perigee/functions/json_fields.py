@@ -33,6 +33,9 @@ ISO_DATE_PATTERN = "\\A[0-9]{4}-[0-9]{2}-[0-9]{2}\\z"
 # Closes the array in which a body is parsed.
 END_MARK = "end of body"
 
+# Bodies below this many bytes always fit a VARIANT, which takes a few times the text at most.
+ALWAYS_FITS = 8 * 1024 * 1024
+
 
 def parse_document(body: Column) -> Column:
     """Parse a response body into a VARIANT; NULL unless it is exactly one JSON value.
@@ -41,10 +44,17 @@ def parse_document(body: Column) -> Column:
     parsed as the first element of an array that ends with a mark. Text after
     the value closes the array early or adds elements: then the mark is not
     the second and last element. The array is bound once, so a body is parsed once.
+
+    A valid document too large for a VARIANT stops the job with its size; it never
+    passes as text that is not JSON.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{END_MARK}"]')))
+    text = F.concat(F.lit("["), body, F.lit(f',"{END_MARK}"]'))
+    wrapped = F.try_parse_json(text)
+    too_large = (F.octet_length(body) >= ALWAYS_FITS) & (F.get_json_object(text, "$[1]") == END_MARK)
+    message = F.concat(F.lit("a JSON document is too large to load: "), F.octet_length(body).cast("string"), F.lit(" bytes"))
     whole = F.transform(F.array(F.try_variant_get(wrapped, "$", "array<variant>")), lambda items: F.when(
-        (F.size(items) == 2) & (F.try_variant_get(F.get(items, F.lit(1)), "$", "string") == END_MARK), F.get(items, F.lit(0))))
+        (F.size(items) == 2) & (F.try_variant_get(F.get(items, F.lit(1)), "$", "string") == END_MARK), F.get(items, F.lit(0)))
+        .when(items.isNull() & too_large, F.raise_error(message).cast("variant")))
     return F.get(whole, F.lit(0))
 
 

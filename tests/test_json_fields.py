@@ -6,6 +6,7 @@ import datetime as dt
 import json
 import re
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -82,6 +83,15 @@ def test_text_after_the_value_is_no_document(spark):
     assert [r.i for r in good.select("i").collect()] == [5]
 
 
+def test_a_document_too_large_to_load_stops_with_its_size(spark):
+    # 13 texts of 11 MB each: valid JSON, but more than one value of the parsed form can hold.
+    rows = spark.range(1).select(F.concat(F.lit("["), F.repeat(F.concat(F.lit('"'), F.repeat(F.lit("a"), F.lit(11_000_000)), F.lit('",')), F.lit(13)), F.lit("0]")).alias("body"))
+    with pytest.raises(Exception, match="too large to load: 143000"):
+        rows.select(J.parse_document(F.col("body")).isNull()).collect()
+    cut_off = rows.select(F.expr("substring(body, 1, 20000000)").alias("body"))
+    assert cut_off.select(J.parse_document(F.col("body")).isNull()).first()[0]
+
+
 def test_the_last_of_repeated_keys_counts(spark):
     rows = spark.createDataFrame([('{"a": 1, "a": 2}',)], "body string")
     assert rows.select(J.as_text(J.field(J.parse_document(F.col("body")), "a"))).first()[0] == "2"
