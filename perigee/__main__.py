@@ -1,19 +1,30 @@
-"""Run one job from the command line.
+"""Run one job or the daily load from the command line.
 
     python -m perigee <job> <data_dir> [--out PATH] [--show N] [--cores N]
+    python -m perigee load <data_dir> --into ROOT --date YYYY-MM-DD [--until YYYY-MM-DD]
 
 ``data_dir`` holds the input tables (feed_documents.parquet,
 neo_observations.parquet, load_runs.parquet, table_fields.parquet). The
 result is written as Parquet to ``--out`` when given, otherwise the first
 ``--show`` rows are printed. ``python -m perigee --list`` names the jobs.
+
+``load`` runs the daily load for the given dates on the lasting tables under
+``ROOT``, which the first run creates. It ends with exit code 1 if a day failed
+or has no document. Under ``spark-submit`` all jobs use its session.
 """
 
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import sys
 
+from pyspark.sql import SparkSession
+
 from perigee.jobs import feed, ledger, loads, models, quality, reports, tables
+from perigee.plans.ingest import load_days
+from perigee.session import job_session
+from perigee.sources.tables import feed_documents
 
 JOBS = {
     "raw_landing": feed.raw_landing_job,
@@ -71,22 +82,35 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--show", type=int, default=20)
     parser.add_argument("--cores", type=int, default=8)
     parser.add_argument("--list", action="store_true")
+    parser.add_argument("--into", metavar="ROOT")
+    parser.add_argument("--date", type=dt.date.fromisoformat)
+    parser.add_argument("--until", type=dt.date.fromisoformat)
     args = parser.parse_args(argv)
     if args.list or not args.job:
         print("\n".join(sorted(JOBS)))
         return 0
-    if args.job not in JOBS or not args.data_dir:
+    if args.job not in {*JOBS, "load"} or not args.data_dir:
         parser.error(f"unknown job {args.job!r} or missing data_dir; see --list")
-    from perigee.session import local_session
-
-    spark = local_session(cores=args.cores)
-    result = JOBS[args.job](spark, args.data_dir)
-    if args.out:
-        result.write.mode("overwrite").parquet(args.out)
-    else:
-        result.show(args.show, truncate=60)
-    spark.stop()
-    return 0
+    if args.job == "load" and not (args.into and args.date and args.date <= (args.until or args.date)):
+        parser.error("load needs --into and --date, and --until no earlier than --date")
+    started_here = SparkSession.getActiveSession() is None
+    spark = job_session(args.cores)
+    try:
+        if args.job == "load":
+            days = [args.date + dt.timedelta(days=i) for i in range(((args.until or args.date) - args.date).days + 1)]
+            results = load_days(spark, feed_documents(spark, args.data_dir), args.into.rstrip("/"), days)
+            for day, result in results.items():
+                print(day, result)
+            return int(any(result in ("failed", "no document") for result in results.values()))
+        result = JOBS[args.job](spark, args.data_dir)
+        if args.out:
+            result.write.mode("overwrite").parquet(args.out)
+        else:
+            result.show(args.show, truncate=60)
+        return 0
+    finally:
+        if started_here:
+            spark.stop()
 
 
 if __name__ == "__main__":

@@ -41,19 +41,26 @@ LAST_RUN_DATE_SQL = "(SELECT max(run_date) FROM feed_documents)"
 FIRST_RUN_DATE_SQL = "(SELECT min(run_date) FROM feed_documents)"
 
 
-_STORES: dict[tuple[str, str], str] = {}
+_STORES: dict[tuple, str] = {}
+
+
+def _input_key(spark: SparkSession, data_dir: str) -> tuple:
+    """Stands for the current files of the observation table in this application."""
+    from perigee.plans.workspace import file_state
+
+    return spark.sparkContext.applicationId, file_state(spark, f"{data_dir.rstrip('/')}/neo_observations.parquet")
 
 
 def observation_store(spark: SparkSession, data_dir: str) -> str:
     """The observation table of ``data_dir`` as a stored, day-partitioned table.
 
-    Written once per application into the shared workspace and reused by the
-    read-only jobs (lookups, bounded scans).
+    Written once per application and state of the input files into the shared
+    workspace and reused by the read-only jobs (lookups, bounded scans).
     """
     from perigee.plans.load import copy_table
     from perigee.plans.workspace import new_folder, path_exists
 
-    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"))
+    key = _input_key(spark, data_dir)
     path = _STORES.get(key)
     if path is None or not path_exists(spark, path):
         path = new_folder(spark, "observations")
@@ -80,7 +87,7 @@ def fresh_store(spark: SparkSession, data_dir: str) -> str:
     return path
 
 
-_SUMMARIES: dict[tuple[str, str], str] = {}
+_SUMMARIES: dict[tuple, str] = {}
 
 
 def fresh_summary(spark: SparkSession, data_dir: str) -> str:
@@ -88,7 +95,7 @@ def fresh_summary(spark: SparkSession, data_dir: str) -> str:
     from perigee.plans import refresh
     from perigee.plans.workspace import copy_folder, is_local_path, new_folder, path_exists
 
-    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"))
+    key = _input_key(spark, data_dir)
     source = _SUMMARIES.get(key)
     if source is None or not path_exists(spark, source):
         from perigee.operators import summary

@@ -21,8 +21,7 @@ def create_partitioned_table_job(spark: SparkSession, data_dir: str) -> DataFram
     quarantine = new_folder(spark, "quarantine-rows")
     rows = tables.read_table(spark, data_dir, "neo_observations")
     layout.create_partitioned_table(spark, fields, rows, path, quarantine)
-    schema, _ = layout.declared_schema(fields)
-    return spark.read.parquet(path).select(*schema.names)
+    return layout.read_declared(spark, path)
 
 
 def clustered_write_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,8 +40,7 @@ def layout_repair_job(spark: SparkSession, data_dir: str) -> DataFrame:
     fields = tables.table_fields(spark, data_dir)
     layout.repair_layout(spark, existing, fields, staging_path=new_folder(spark, "observations-staging"),
                          backup_path=new_folder(spark, "observations-replaced"))
-    schema, _ = layout.declared_schema(fields)
-    return spark.read.parquet(existing).select(*schema.names)
+    return layout.read_declared(spark, existing)
 
 
 def dedupe_reruns_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,7 +31,11 @@ def daily_volume(obs: DataFrame) -> DataFrame:
 
 def volume_anomaly_days(obs: DataFrame, window: int = WINDOW_DAYS, threshold: float = THRESHOLD,
                         min_history: int = MIN_HISTORY_DAYS) -> DataFrame:
-    """One row per date with enough history: its z-scores and whether it is anomalous."""
+    """One row per date: its z-scores and whether it is anomalous.
+
+    A date with fewer than ``min_history`` days of history is not judged: its z-scores
+    and ``is_anomaly`` are NULL, and the reason says so.
+    """
     days = daily_volume(obs)
     serves = days.select(
         F.explode(F.sequence(F.date_add("observation_date", 1), F.date_add("observation_date", window)))
@@ -46,7 +50,9 @@ def volume_anomaly_days(obs: DataFrame, window: int = WINDOW_DAYS, threshold: fl
         F.avg("h_share").alias("share_mean"),
         F.stddev_samp("h_share").alias("share_std"),
     )
-    scored = days.join(history, "observation_date", "inner").where(F.col("history_days") >= min_history)
+    scored = days.join(history, "observation_date", "left").withColumn(
+        "history_days", F.coalesce("history_days", F.lit(0)))
+    judged = F.col("history_days") >= min_history
 
     def z(value: str, mean: str, std: str):
         return F.when(F.col(std) > 0, (F.col(value) - F.col(mean)) / F.col(std)).otherwise(
@@ -65,6 +71,7 @@ def volume_anomaly_days(obs: DataFrame, window: int = WINDOW_DAYS, threshold: fl
     )
     return scored.select(
         "observation_date", "total_observations", "hazardous_share", "history_days",
-        "volume_z", "hazard_z", (volume_off | hazard_off).alias("is_anomaly"),
-        F.when(volume_off | hazard_off, reason).alias("reason"),
+        F.when(judged, F.col("volume_z")).alias("volume_z"), F.when(judged, F.col("hazard_z")).alias("hazard_z"),
+        F.when(judged, volume_off | hazard_off).alias("is_anomaly"),
+        F.when(~judged, F.lit("not judged: too little history")).when(volume_off | hazard_off, reason).alias("reason"),
     )

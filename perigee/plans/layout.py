@@ -35,6 +35,8 @@ FIELD_TYPES = {
 
 LAYOUT = {"partition_by": [PARTITION_COLUMN], "cluster_by": CLUSTER_COLUMNS}
 LAYOUT_FOLDER = "_layout"
+# Beside the layout: the declared fields, and a row for each creation or repair.
+FIELDS_FOLDER, ACTIONS_FOLDER = "_fields", "_actions"
 # Rows per output file; keeps files of a large day at a readable size.
 MAX_ROWS_PER_FILE = 5_000_000
 
@@ -130,19 +132,44 @@ def hazard_lookup(spark: SparkSession, path: str, day) -> DataFrame:
     return bounded_scan(spark, path, day, day).where(F.col("is_potentially_hazardous"))
 
 
+def record_action(spark: SparkSession, path: str, schema: T.StructType, action: str) -> str:
+    """Keep the declared fields and what was done with the table beside its data."""
+    if action != "exists" or not path_exists(spark, f"{path}/{FIELDS_FOLDER}"):
+        spark.createDataFrame([(schema.json(),)], "value string").coalesce(1).write.mode("overwrite").text(
+            f"{path}/{FIELDS_FOLDER}")
+    spark.range(1).select(F.lit(action).alias("action"), F.current_timestamp().alias("done_at")).coalesce(
+        1).write.mode("append").parquet(f"{path}/{ACTIONS_FOLDER}")
+    return action
+
+
+def layout_actions(spark: SparkSession, path: str) -> DataFrame:
+    """What creations and repairs did with the table: ``action``, ``done_at``."""
+    return spark.read.parquet(f"{path}/{ACTIONS_FOLDER}")
+
+
+def read_declared(spark: SparkSession, path: str) -> DataFrame:
+    """A created or repaired table with its declared columns, in order and with all comments.
+
+    The files hold no comment for the partition column, so the kept declaration supplies it.
+    """
+    text = spark.read.text(f"{path}/{FIELDS_FOLDER}").first()["value"]
+    schema = T.StructType.fromJson(json.loads(text))
+    return conform(spark.read.schema(schema).parquet(path), schema)
+
+
 def create_partitioned_table(spark: SparkSession, fields: DataFrame, rows: DataFrame, path: str,
                              quarantine_path: str) -> str:
     """Create the table from the declared field list; 'exists' if it is already there.
 
     Rows with NULL in a REQUIRED column are written to ``quarantine_path``
-    instead. Returns the action taken: 'exists' or 'created'.
+    instead. Returns the action taken, 'exists' or 'created', and records it with the table.
     """
     schema, required = declared_schema(fields)
     if path_exists(spark, path):
         existing = spark.read.parquet(path)
         if [(f.name, f.dataType) for f in existing.select(*schema.names).schema.fields] == \
                 [(f.name, f.dataType) for f in schema.fields]:
-            return "exists"
+            return record_action(spark, path, schema, "exists")
         raise ValueError(f"{path} holds a table with another schema; repair its layout first")
     conformed = conform(rows, schema)
     broken = F.lit(False)
@@ -150,7 +177,7 @@ def create_partitioned_table(spark: SparkSession, fields: DataFrame, rows: DataF
         broken = broken | F.col(c).isNull()
     conformed.where(broken).write.mode("append").parquet(quarantine_path)
     clustered_write(conformed.where(~broken), path, mode="errorifexists")
-    return "created"
+    return record_action(spark, path, schema, "created")
 
 
 def layout_matches(spark: SparkSession, path: str, schema: T.StructType) -> bool:
@@ -171,14 +198,15 @@ def repair_layout(spark: SparkSession, path: str, fields: DataFrame, staging_pat
     'exists' if it already matches. Otherwise its rows are conformed and written
     clustered to ``staging_path``; only if the staged row count equals the old
     one is the old table moved to ``backup_path`` and the staged one moved into
-    place ('rewritten'). A missing table is created empty ('created').
+    place ('rewritten'). A missing table is created empty ('created'). The action is
+    also recorded with the table.
     """
     schema, _ = declared_schema(fields)
     if not path_exists(spark, path):
         clustered_write(spark.createDataFrame([], schema), path, mode="errorifexists")
-        return "created"
+        return record_action(spark, path, schema, "created")
     if layout_matches(spark, path, schema):
-        return "exists"
+        return record_action(spark, path, schema, "exists")
     old = spark.read.parquet(path)
     clustered_write(conform(old, schema), staging_path, mode="errorifexists")
     before, after = old.count(), spark.read.parquet(staging_path).count()
@@ -186,7 +214,7 @@ def repair_layout(spark: SparkSession, path: str, fields: DataFrame, staging_pat
         raise RuntimeError(f"layout repair of {path} stopped: {before} rows before, {after} staged")
     move_folder(spark, path, backup_path)
     move_folder(spark, staging_path, path)
-    return "rewritten"
+    return record_action(spark, path, schema, "rewritten")
 
 
 def move_folder(spark: SparkSession, src: str, dst: str) -> None:

@@ -64,6 +64,50 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return files.exists(hpath)
 
 
+def file_state(spark: SparkSession, path: str) -> tuple:
+    """Name, size and change time of every file at or below ``path``."""
+    hpath, files = _located(spark, path)
+    found, state = files.listFiles(hpath, True), []
+    while found.hasNext():
+        status = found.next()
+        state.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return tuple(sorted(state))
+
+
+DONE = ".done"
+_OWN_VERSIONS: dict[str, list[int]] = {}
+
+
+def latest_version(spark: SparkSession, path: str) -> str | None:
+    """The folder of the newest complete version that ``write_version`` left at ``path``."""
+    hpath, files = _located(spark, path)
+    if not files.exists(hpath):
+        return None
+    names = [status.getPath().getName() for status in files.listStatus(hpath)]
+    done = [int(name.removesuffix(DONE)) for name in names if name.endswith(DONE)]
+    return f"{path}/{max(done)}" if done else None
+
+
+def write_version(df: DataFrame, path: str) -> None:
+    """Replace a small state table so that a stop at any moment leaves the old or the new one.
+
+    Each write goes to a folder of its own and counts once its marker file exists. The
+    last two versions stay; older ones are removed if this process wrote them.
+    """
+    spark = df.sparkSession
+    latest = latest_version(spark, path)
+    number = int(latest.rsplit("/", 1)[1]) + 1 if latest else 0
+    df.write.mode("overwrite").parquet(f"{path}/{number}")
+    marker, files = _located(spark, f"{path}/{number}{DONE}")
+    files.create(marker).close()
+    own = _OWN_VERSIONS.setdefault(path, [])
+    own.append(number)
+    while len(own) > 2:
+        old = own.pop(0)
+        files.delete(_located(spark, f"{path}/{old}{DONE}")[0], False)
+        files.delete(_located(spark, f"{path}/{old}")[0], True)
+
+
 def copy_folder(spark: SparkSession, src: str, dst: str) -> None:
     """Copy a table folder on the local disk without a Spark job.
 

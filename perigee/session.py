@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import SparkSession
 
 # Settings every job needs regardless of cluster size: UTC timestamps, ANSI
@@ -25,6 +27,13 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def job_session(cores: int = 8) -> SparkSession:
+    """The session at hand or the one ``spark-submit`` set up; without either, a local one."""
+    if SparkSession.getActiveSession() is not None or "PYSPARK_GATEWAY_PORT" in os.environ:
+        return configure(SparkSession.builder.getOrCreate())
+    return local_session(cores=cores)
+
+
 def local_session(cores: int = 8, shuffle_partitions: int | None = None,
                   app_name: str = "perigee") -> SparkSession:
     """A single-machine session for development, tests and benchmarks."""

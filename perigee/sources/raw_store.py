@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perigee.plans.sizing import broadcast_if_small
-from perigee.plans.workspace import cut_lineage, path_exists
+from perigee.plans.workspace import cut_lineage, latest_version, write_version
 
 MANIFEST = "_manifest"
 KEY = ["run_date", "segment"]
@@ -28,8 +28,8 @@ RAW_SCHEMA = "value STRING, run_date DATE, segment STRING"
 
 
 def read_manifest(spark: SparkSession, root: str) -> DataFrame | None:
-    path = f"{root}/{MANIFEST}"
-    return spark.read.parquet(path) if path_exists(spark, path) else None
+    path = latest_version(spark, f"{root}/{MANIFEST}")
+    return spark.read.parquet(path) if path else None
 
 
 def land(current: DataFrame, root: str) -> int:
@@ -62,7 +62,7 @@ def land(current: DataFrame, root: str) -> int:
     manifest = changed if stored is None else stored.join(changed.select(*KEY), KEY, "left_anti").unionByName(
         changed.select(*stored.columns)
     )
-    cut_lineage(manifest).write.mode("overwrite").parquet(f"{root}/{MANIFEST}")
+    write_version(manifest, f"{root}/{MANIFEST}")
     return n
 
 

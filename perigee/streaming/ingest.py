@@ -16,6 +16,9 @@ Incremental ingest keeps, under one root folder:
 * ``summary/``   - the daily summary, by observation_date;
 * ``pending/``   - a small log of run dates and dates being reprocessed.
 
+``status/``, ``pending/`` and the manifest are replaced as versions, so a stop at any
+moment leaves the old or the new state, and the next start redoes what is pending.
+
 A micro-batch finds the fetches that replace a current document, records the
 affected run dates and observation dates in ``pending/`` first, lands and
 stages those days, then recomputes only the touched partitions of ``table/``
@@ -37,7 +40,7 @@ from perigee.operators import census, checks, documents as D, summary as S
 from perigee.plans import layout, refresh
 from perigee.plans.load import empty_partition, parse_once, stored_rows_on
 from perigee.plans.sizing import broadcast_if_small, rows_not_in
-from perigee.plans.workspace import cut_lineage, path_exists, shared_root
+from perigee.plans.workspace import cut_lineage, latest_version, path_exists, shared_root, write_version
 from perigee.sources import raw_store
 from perigee.sources.tables import OBSERVATION_COLUMNS, OBSERVATION_VALUE_COLUMNS, PARTITION_COLUMN
 
@@ -46,6 +49,10 @@ FETCH_SCHEMA = (
     "http_status INT, request_url STRING, body STRING"
 )
 PENDING_SCHEMA = "kind STRING, day DATE"
+CENSUS_SCHEMA = (
+    "run_date DATE, segment STRING, date_key STRING, n_date_keys BIGINT, element_count BIGINT, "
+    "n_objects BIGINT, doc_id BIGINT, fetched_at TIMESTAMP, parses BOOLEAN"
+)
 
 
 def read_fetch_stream(spark: SparkSession, inbox: str, files_per_batch: int = 1) -> DataFrame:
@@ -89,7 +96,7 @@ class IngestFolders:
 
 def prepare_ingest(spark: SparkSession, folders: IngestFolders, starting_table: DataFrame) -> None:
     """Set up base, table and summary from the starting table (once)."""
-    if path_exists(spark, folders.base):
+    if layout.read_layout(spark, folders.base) is not None:  # written last
         return
     layout.clustered_write(starting_table.select(*OBSERVATION_COLUMNS), folders.table)
     refresh.build_summary(spark, folders.table, folders.summary)
@@ -102,9 +109,10 @@ def _dates(df: DataFrame, column: str) -> set:
 
 def loaded_days(spark: SparkSession, folders: IngestFolders) -> list[dt.date]:
     """Run dates R: staged, with no failing current document, with rows."""
-    if not path_exists(spark, folders.status):
+    status = latest_version(spark, folders.status)
+    if status is None:
         return []
-    per_day = spark.read.parquet(folders.status).groupBy("run_date").agg(
+    per_day = spark.read.parquet(status).groupBy("run_date").agg(
         F.max(F.col("verdict").isin(*D.BLOCKING_VERDICTS).cast("int")).alias("blocked"),
         F.max((F.col("verdict") == D.OK).cast("int")).alias("has_rows"),
     )
@@ -150,14 +158,15 @@ class IncrementalIngest:
 
     # -- pending log -------------------------------------------------------
     def _read_pending(self, spark):
-        if not path_exists(spark, self.folders.pending):
+        log = latest_version(spark, self.folders.pending)
+        if log is None:
             return set(), set()
-        rows = spark.read.schema(PENDING_SCHEMA).parquet(self.folders.pending).collect()
+        rows = spark.read.schema(PENDING_SCHEMA).parquet(log).collect()
         return {r.day for r in rows if r.kind == "run"}, {r.day for r in rows if r.kind == "date"}
 
     def _write_pending(self, spark, runs, dates):
         data = [("run", d) for d in sorted(runs)] + [("date", d) for d in dates]
-        spark.createDataFrame(data, PENDING_SCHEMA).coalesce(1).write.mode("overwrite").parquet(self.folders.pending)
+        write_version(spark.createDataFrame(data, PENDING_SCHEMA).coalesce(1), self.folders.pending)
 
     # -- one micro-batch ---------------------------------------------------
     def process(self, batch: DataFrame) -> None:
@@ -189,18 +198,19 @@ class IncrementalIngest:
         rows = parsed_rows.where(F.col("run_date").isin(good_days)).select(*OBSERVATION_VALUE_COLUMNS, stamp, "run_date")
         rows = cut_lineage(rows)
         if rows.take(1):
-            rows.repartition("run_date").sortWithinPartitions("run_date", PARTITION_COLUMN).write.mode(
+            # By range, so that one large day is written by several tasks.
+            order = ["run_date", PARTITION_COLUMN, "neo_id", "epoch_close_approach"]
+            rows.repartitionByRange(layout.write_tasks(spark), *order).sortWithinPartitions(*order).write.mode(
                 "overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_date").parquet(f.staged)
         written = _dates(rows, "run_date")
         for day in run_list:
             if day not in written:
                 spark.createDataFrame([], _staged_schema()).drop("run_date").write.mode("overwrite").parquet(
                     f"{f.staged}/run_date={day.isoformat()}")
-        keep = None
-        if path_exists(spark, f.status):
-            keep = spark.read.parquet(f.status).where(~F.col("run_date").isin(run_list))
-        new_status = status if keep is None else keep.unionByName(status)
-        cut_lineage(new_status).write.mode("overwrite").parquet(f.status)
+        old_status = latest_version(spark, f.status)
+        if old_status is not None:
+            status = spark.read.parquet(old_status).where(~F.col("run_date").isin(run_list)).unionByName(status)
+        write_version(status, f.status)
 
         dates |= _dates(rows, PARTITION_COLUMN)
         self._write_pending(spark, runs, dates)
@@ -272,7 +282,7 @@ class CensusUpdate:
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        stored = spark.read.parquet(self.table).select(*D.DOCUMENT_KEY, "doc_id", "fetched_at").distinct() \
+        stored = spark.read.schema(CENSUS_SCHEMA).parquet(self.table).select(*D.DOCUMENT_KEY, "doc_id", "fetched_at").distinct() \
             if path_exists(spark, self.table) else None
         winners = cut_lineage(newer_than_stored(batch, stored))
         if not winners.take(1):
@@ -295,7 +305,7 @@ class CensusUpdate:
 
 
 def read_census(spark: SparkSession, root: str) -> DataFrame:
-    table = spark.read.parquet(f"{root.rstrip('/')}/census")
+    table = spark.read.schema(CENSUS_SCHEMA).parquet(f"{root.rstrip('/')}/census")
     return table.where("parses").select(
         "run_date", "segment", "date_key", "n_date_keys", "element_count", "n_objects"
     )

@@ -31,6 +31,7 @@ def brute_force_anomalies(obs: pd.DataFrame, window=28, threshold=3.0, min_histo
     for d, row in days.iterrows():
         hist = days[(days.index >= d - dt.timedelta(days=window)) & (days.index < d)]
         if len(hist) < min_history:
+            out[d] = None
             continue
         flags = []
         for value, series in ((row.total, hist.total), (row.share, hist.share)):

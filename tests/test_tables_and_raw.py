@@ -99,6 +99,11 @@ def test_create_partitioned_table_quarantines_required_nulls(spark, root):
     assert written.where(F.col("neo_id").isNull()).count() == 0
     assert spark.read.parquet(f"{work}/t").schema["neo_id"].metadata.get("comment")
     assert layout.create_partitioned_table(spark, fields, rows, f"{work}/t", f"{work}/q") == "exists"
+    assert sorted(r.action for r in layout.layout_actions(spark, f"{work}/t").collect()) == ["created", "exists"]
+    declared = layout.read_declared(spark, f"{work}/t")
+    comments = {r["name"]: r["description"] for r in fields.collect() if r["description"] is not None}
+    assert {f.name: f.metadata["comment"] for f in declared.schema if "comment" in f.metadata} == comments
+    assert "observation_date" in comments and bag(declared.collect()) == bag(written.select(*declared.columns).collect())
     assert os.path.isdir(f"{work}/t/observation_date=__HIVE_DEFAULT_PARTITION__")
 
 
