@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perigee.llm.language_id import UNKNOWN, identify_languages, train_language_network
-from perigee.llm.mixing import CORPUS_TARGETS, mix_documents, text_topic, word_count
+from perigee.llm.mixing import CORPUS_BALANCED, CORPUS_MOST, balance_documents, text_topic, word_count
 from perigee.llm.packing import pack_documents
 from perigee.llm.secret_scan import find_secrets, redact
 from perigee.llm.simhash_dedup import near_duplicates
@@ -52,8 +52,9 @@ def without_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Draw documents so that sources, languages and topics have their target shares."""
-    mixed = mix_documents(docs.withColumn("topic", text_topic(F.col("text"))), CORPUS_TARGETS, word_count(F.col("text")), F.col("doc_id"))
+    """Thin sources, languages and topics that dominate the corpus; the others stay whole."""
+    mixed = balance_documents(docs.withColumn("topic", text_topic(F.col("text"))), CORPUS_BALANCED, CORPUS_MOST,
+                              word_count(F.col("text")), F.col("doc_id"))
     return mixed.where("sampled").select(docs.columns)
 
 

@@ -1,24 +1,31 @@
-"""Mix documents so that their tokens meet target shares of source, language and topic.
-
-Iterative proportional fitting: the tokens of every combination of categories are
-summed, then scaled to each target in turn until all hold at once. The factor
-of a combination, times a common rate, is the probability with which its
-documents are drawn. Only the combinations named by the targets are counted
-apart (all else is one category per dimension), so the table on the driver has
-at most the product of the targets' lengths, whatever the corpus holds.
+"""Mix documents so that no source, language or topic dominates, or so that tokens meet target shares.
+
+``balance_documents`` derives limits from the measured shares and thins only what is above them.
+
+``mix_documents`` meets given shares by iterative proportional fitting: the
+tokens of every combination of categories are summed, then scaled to each target in
+turn until all hold at once. The factor of a combination, times a common rate, is
+the probability with which its documents are drawn. Only the combinations named by
+the targets are counted apart (all else is one category per dimension), so the table
+on the driver has at most the product of the targets' lengths, whatever the corpus holds.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from perigee.plans.workspace import cut_lineage
+
 #: Category of everything that a target does not name, null included.
 OTHER = "(other)"
 ROUNDS, TOLERANCE = 200, 1e-9
+#: Values with less than this share of all tokens are never thinned, which bounds how many are counted apart.
+SMALL = 0.01
 
 Targets = Mapping[str, Mapping[str, float]]
 
@@ -47,6 +54,11 @@ def _category(name: str, target: Mapping[str, float]) -> Column:
     return F.when(F.col(name).isin([*target]), F.col(name).cast("string")).otherwise(F.lit(OTHER))
 
 
+def _draw(key: Column, seed: int) -> Column:
+    """A number from 0 up to 1 that depends on ``key`` and ``seed`` alone."""
+    return F.shiftrightunsigned(F.xxhash64(key, F.lit(seed)), 11) / F.lit(float(2**53))
+
+
 def mix_documents(docs: DataFrame, targets: Targets, tokens: Column, key: Column, share: float = 1.0,
                   seed: int = 17) -> DataFrame:
     """Add ``tokens``, ``probability`` and ``sampled``; existing columns of these names are replaced.
@@ -72,18 +84,73 @@ def mix_documents(docs: DataFrame, targets: Targets, tokens: Column, key: Column
         "\x1f".join(v[i] for v, i in zip(values, at)), float(rates[tuple(at)]))]) if table.any() else None
     chance = F.lit(share) if chances is None else F.coalesce(
         F.try_element_at(chances, F.concat_ws("\x1f", *cells.values())), F.lit(share))
-    draw = F.shiftrightunsigned(F.xxhash64(key, F.lit(seed)), 11) / F.lit(float(2**53))
-    return (counted.withColumn("probability", chance).withColumn("sampled", draw < F.col("probability"))
+    return (counted.withColumn("probability", chance).withColumn("sampled", _draw(key, seed) < F.col("probability"))
             .drop(*cells.values()))
 
 
-#: Wanted token shares of the corpus: less of the one dominant source, more of the smaller
-#: languages, and no more than a tenth of tables and of texts with odd symbols.
-CORPUS_TARGETS: Targets = {
-    "source": {"src0": 0.25},
-    "lang": {"en": 0.5, "de": 0.18, "fr": 0.18, "es": 0.14},
-    "topic": {"table": 0.05, "symbols": 0.05},
-}
+def limited_rates(tokens: np.ndarray, ceilings: list[np.ndarray], most: list[np.ndarray]) -> list[np.ndarray]:
+    """Factors of at most 1 for each axis whose product keeps every category within its limits.
+
+    ``ceilings`` are tokens, ``most`` shares of all tokens kept. Only what is above a limit is
+    reduced, so a rare category never lowers the others; a share below 1 always leaves
+    that part of the category's own tokens, however little there is besides it.
+    """
+    rates = [np.ones(n) for n in tokens.shape]
+    for _ in range(ROUNDS):
+        before = np.concatenate(rates)
+        for axis in range(tokens.ndim):
+            rest = tuple(i for i in range(tokens.ndim) if i != axis)
+            kept = tokens * reduce(np.multiply.outer, rates)
+            have = kept.sum(axis=rest)
+            allowed = np.minimum(ceilings[axis], most[axis] * np.maximum(kept.sum(), tokens.sum(axis=rest)))
+            rates[axis] = np.minimum(1, rates[axis] * np.divide(allowed, have, out=np.ones_like(have), where=have > 0))
+        if np.abs(np.concatenate(rates) - before).max(initial=0) < TOLERANCE:
+            break
+    return rates
+
+
+def balance_documents(docs: DataFrame, balanced: Sequence[str], most: Targets, tokens: Column, key: Column,
+                      seed: int = 17) -> DataFrame:
+    """Add ``tokens``, ``probability`` and ``sampled``, thinning only values that dominate the table.
+
+    A value of a ``balanced`` column keeps at most as large a part of all tokens as two random
+    tokens are likely to share a value of that column. This follows from the measured shares: equal
+    values all stay whole, and no column costs more than a quarter of the tokens. ``most``
+    maps other columns to the largest share of the kept tokens that a value may have.
+    Null and small values stay whole. The draw is that of ``mix_documents``.
+    """
+    names = [*balanced, *most]
+    counted = docs.withColumn("tokens", tokens.cast("long"))
+    sums = cut_lineage(counted.groupBy(*[F.col(n).cast("string").alias(f"_{i}") for i, n in enumerate(names)])
+                       .agg(F.sum("tokens").cast("double").alias("tokens")))
+    total = sums.agg(F.sum("tokens")).first()[0] or 0.0
+    values, ceilings, shares = [], [], []
+    for i, name in enumerate(names):
+        limits = most.get(name, {})
+        ceiling = float("inf")
+        if name in balanced:
+            by_value = sums.where(F.col(f"_{i}").isNotNull()).groupBy(f"_{i}").agg(F.sum("tokens").alias("tokens"))
+            alike = by_value.agg(F.sum(F.col("tokens") * F.col("tokens"))).first()[0] or 0.0
+            ceiling = max(alike / (total or 1), SMALL * total)
+            limits = {r[0]: 1.0 for r in by_value.where(F.col("tokens") > ceiling).collect()}
+        values.append([*limits])
+        ceilings.append(np.array([*[ceiling] * len(limits), np.inf]))
+        shares.append(np.array([*limits.values(), 1.0]))
+    place = [F.coalesce(F.array_position(F.lit(v).cast("array<string>"), F.col(f"_{i}")), F.lit(0)) for i, v in enumerate(values)]
+    table = np.zeros([len(v) + 1 for v in values])
+    for row in sums.groupBy(*[p.cast("int").alias(f"at_{i}") for i, p in enumerate(place)]).agg(F.sum("tokens")).collect():
+        table[tuple(at - 1 for at in row[:-1])] = row[-1] or 0  # 0, no limited value, is the last place
+    chance = F.lit(1.0)
+    for name, value, rates in zip(names, values, limited_rates(table, ceilings, shares)):
+        for v, rate in zip(value, rates.tolist()):
+            chance = chance * F.when(F.col(name).cast("string") == v, rate).otherwise(1.0)
+    return counted.withColumn("probability", chance).withColumn("sampled", _draw(key, seed) < F.col("probability"))
+
+
+#: Columns in which no value shall dominate the corpus.
+CORPUS_BALANCED = ("source", "lang")
+#: No more than a tenth of tables and of texts with odd symbols.
+CORPUS_MOST: Targets = {"topic": {"table": 0.05, "symbols": 0.05}}
 
 
 def text_topic(text: Column) -> Column:
@@ -97,7 +164,7 @@ def word_count(text: Column) -> Column:
 
 
 def sampled_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Calibrate all documents to the corpus targets and say which are drawn."""
+    """Balance all documents by source, language and topic and say which are drawn."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").withColumn("topic", text_topic(F.col("text")))
-    mixed = mix_documents(docs, CORPUS_TARGETS, word_count(F.col("text")), F.col("doc_id"))
+    mixed = balance_documents(docs, CORPUS_BALANCED, CORPUS_MOST, word_count(F.col("text")), F.col("doc_id"))
     return mixed.select("doc_id", "source", "lang", "topic", "tokens", "probability", "sampled")
