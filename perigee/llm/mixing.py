@@ -64,7 +64,8 @@ def mix_documents(docs: DataFrame, targets: Targets, tokens: Column, key: Column
     """Add ``tokens``, ``probability`` and ``sampled``; existing columns of these names are replaced.
 
     ``targets`` maps columns to the wanted token share of each value; what
-    is left of 1 goes to all other values together. ``share`` 1 takes as many
+    is left of 1 goes to all other values together, null included. If nothing is left,
+    they keep their measured share and the targets divide the rest. ``share`` 1 takes as many
     documents as possible while every probability is at most 1, so the
     shares hold in expectation; less takes that part of it. The draw depends on
     ``key`` and ``seed`` alone: repeated keys are drawn together and a
@@ -77,7 +78,13 @@ def mix_documents(docs: DataFrame, targets: Targets, tokens: Column, key: Column
     table = np.zeros([len(v) for v in values])
     for row in sums:
         table[tuple(v.index(row[c]) for v, c in zip(values, cells.values()))] = row["tokens"] or 0
-    wanted = [np.array([*t.values(), max(0.0, 1 - sum(t.values()))]) for t in targets.values()]
+    wanted = []
+    for axis, target in enumerate(targets.values()):
+        named, left = np.array([*target.values()]), 1 - sum(target.values())
+        if left < TOLERANCE:
+            left = table.take(-1, axis).sum() / max(table.sum(), 1)
+            named = named / named.sum() * (1 - left)
+        wanted.append(np.array([*named, left]))
     factors = np.divide(rake(table, wanted), table, out=np.zeros_like(table), where=table > 0)
     rates = factors / (factors.max(initial=0) or 1) * share
     chances = F.create_map(*[F.lit(x) for at in np.argwhere(table > 0) for x in (
