@@ -33,13 +33,18 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near-duplicates."""
-    groups = near_duplicates(docs)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id"))
-    single = docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
-    # Ids are unique as a rule; only a table that repeats them has to be compared by whole rows.
-    repeated = not kept.groupBy("kept_id").count().where("count > 1").isEmpty()
-    return single.dropDuplicates(["doc_id"]) if repeated else single
+    """Keep the document with the smallest id of every group of near-duplicates.
+
+    Rows are told apart by id and text, so different texts stay apart when ids repeat or are null.
+    """
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.md5("text").alias("digest"))
+    keyed = docs.withColumn("_row", row)
+    groups = near_duplicates(keyed, id_col="_row")
+    kept = groups.where(F.col("_row") == F.col("component_id")).select(F.col("_row").alias("kept_row"))
+    single = keyed.join(kept, F.col("_row") == F.col("kept_row"), "left_semi")
+    # Rows equal in id and text are rare; only a table that has them is searched for copies.
+    repeated = not kept.groupBy("kept_row").count().where("count > 1").isEmpty()
+    return (single.dropDuplicates(["_row"]) if repeated else single).select(docs.columns)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -75,6 +75,17 @@ def test_stages_act_and_keep_the_columns(spark, root, tmp_path):
     print(counts)
 
 
+def test_different_texts_stay_when_ids_repeat_or_are_null(spark, root):
+    texts = ["the quick brown fox jumps over the lazy dog", "rain fell on the harbour all night long",
+             "seven engineers measured a bridge in spring", "bread needs flour water salt and some time", None]
+    rows = [(None, texts[0]), (None, texts[1]), (5, texts[2]), (5, texts[3]), (5, texts[3]), (9, texts[0]), (None, texts[1]), (8, None)]
+    docs = spark.createDataFrame([(i, t, "en", "s", 1) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    kept = corpus_pipeline.one_of_each_group(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted((r.text or "", r.doc_id or 0) for r in kept.collect()) == sorted([
+        (texts[0], 9), (texts[1], 0), (texts[2], 5), (texts[3], 5), ("", 8)])
+
+
 def test_pipeline_of_nothing(spark, root, tmp_path):
     spark.read.parquet(f"{root}/odd/documents.parquet").where("false").write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
