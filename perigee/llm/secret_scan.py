@@ -32,9 +32,10 @@ KINDS = ("assign", "access", "hex", "entropy")
 WINDOW = 20
 #: Least bits per character of a window of 20, by the characters of the whole string.
 MIN_BITS = {"hex": 3.2, "alphanumeric": 3.7, "base64": 3.9}
-#: Harmless strings: placeholders, UUIDs and file or web paths made of plain words.
+#: Harmless strings: placeholders, UUIDs and file or web paths made of plain words. Placeholder words
+#: count only in the value, behind the last "=" or "/" that is not its padding, not in a name or path before it.
 ALLOWED = (
-    r"(?i)example|sample|placeholder|changeme|dummy|xxxx",
+    r"(?i)^(?:.*[=/](?=[^=]))?+.*?(?:example|sample|placeholder|changeme|dummy|xxxx)",
     r"(?i)^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$",
     r"^[/_=+-]*(?:(?:[A-Za-z]?[a-z]*|[A-Z]+|[0-9]{1,4})[/_=+-]+)+(?:[A-Za-z]?[a-z]*|[A-Z]+|[0-9]{1,4})$",
 )
