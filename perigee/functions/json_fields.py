@@ -30,6 +30,15 @@ NUMERAL_PATTERN = "\\A[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?\\z"
 # Dates in the feed are ISO calendar dates, YYYY-MM-DD.
 ISO_DATE_PATTERN = "\\A[0-9]{4}-[0-9]{2}-[0-9]{2}\\z"
 
+# Literals for numbers that are not finite, which feeds write though JSON has none. The match
+# starts where the last one ended and passes over strings whole, so text inside them stays.
+NON_FINITE_PATTERN = (
+    r'(?s)\G(?<before>(?:[^"NI-]++|"(?:[^"\\]++|\\.)*+"|-(?=[0-9]))*+)'
+    r"(?<![0-9A-Za-z.+-])(?:NaN|-?Infinity)(?![0-9A-Za-z.+-])"
+)
+# What they are read as: a number too large for any type, hence infinite.
+NON_FINITE_NUMBER = "1e999"
+
 # Closes the array in which a body is parsed.
 END_MARK = "end of body"
 
@@ -45,10 +54,14 @@ def parse_document(body: Column) -> Column:
     the value closes the array early or adds elements: then the mark is not
     the second and last element. The array is bound once, so a body is parsed once.
 
+    The literals NaN, Infinity and -Infinity are accepted as numbers that are not
+    numeric: each is read as an infinite one.
+
     A valid document too large for a VARIANT stops the job with its size; it never
     passes as text that is not JSON.
     """
-    text = F.concat(F.lit("["), body, F.lit(f',"{END_MARK}"]'))
+    finite = F.when(body.rlike("NaN|Infinity"), F.regexp_replace(body, NON_FINITE_PATTERN, "${before}" + NON_FINITE_NUMBER))
+    text = F.concat(F.lit("["), F.coalesce(finite, body), F.lit(f',"{END_MARK}"]'))
     wrapped = F.try_parse_json(text)
     too_large = (F.octet_length(body) >= ALWAYS_FITS) & (F.get_json_object(text, "$[1]") == END_MARK)
     message = F.concat(F.lit("a JSON document is too large to load: "), F.octet_length(body).cast("string"), F.lit(" bytes"))

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import math
 import re
 
 NUMERAL = re.compile(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?")
@@ -18,7 +19,7 @@ ABSENT = object()
 
 def parse(body):
     try:
-        return json.loads(body, parse_constant=lambda c: (_ for _ in ()).throw(ValueError(c)))
+        return json.loads(body)
     except ValueError:
         return ABSENT
 
@@ -55,7 +56,7 @@ def numeric(v, commas=False):
     if isinstance(v, bool):
         return False
     if isinstance(v, (int, float)):
-        return True
+        return math.isfinite(v)
     if isinstance(v, str):
         s = v.replace(",", "") if commas else v
         return NUMERAL.fullmatch(s) is not None

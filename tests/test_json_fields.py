@@ -11,7 +11,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+import feed_model
 from perigee.functions import json_fields as J
+from perigee.operators import documents
 from perigee.operators.census import declared_count
 
 WHITESPACE = [chr(c) for c in range(0x3001) if chr(c).isspace()]
@@ -102,3 +104,22 @@ def test_declared_counts_are_whole_json_numbers(spark):
     rows = spark.createDataFrame([(i, f'{{"element_count": {d}}}') for i, d in enumerate(declared)] + [(9, "{}")], "i int, body string")
     got = rows.select("i", J.parse_document(F.col("body")).alias("doc")).select("i", declared_count()).orderBy("i").collect()
     assert [r[1] for r in got] == [12, 12, None, None, None, None, 0, 0]
+
+
+def test_literals_for_non_finite_numbers_are_json(spark):
+    valid = ['{"near_earth_objects": {}, "x": NaN}', "[-Infinity, Infinity]", '{"a": "NaN \\" NaN", "b": NaN}', "NaN", '"Infinity"', '{"NaN": -1}']
+    broken = ['{"a": -NaN}', '{"a": 1NaN}', '{"a": NaN5}', '{"a": nan}', "[1, NaN", '{"a": 1-Infinity}', "[NaN NaN]"]
+    table = spark.createDataFrame([(b,) for b in valid + broken], "body string")
+    row = table.select("body", J.parse_document(F.col("body")).alias("doc")).select("body", F.col("doc").isNotNull(), J.as_text(J.field(F.col("doc"), "a")))
+    got = {r[0]: r[1:] for r in row.collect()}
+    assert [got[b][0] for b in valid] == [True] * len(valid) and not any(got[b][0] for b in broken)
+    assert got[valid[2]][1] == 'NaN " NaN'  # text stays as written
+
+
+def test_a_document_with_such_a_literal_is_judged_by_its_content(spark):
+    # Made-up documents: the literal is harmless in an unused field and breaks a measured one.
+    template = '{"near_earth_objects": {"2024-01-01": [{"id": "1", "x": %s, "estimated_diameter": {"meters": {"estimated_diameter_min": %s}}, "close_approach_data": [{}]}]}}'
+    bodies = {"ok": template % ("NaN", "1"), "failed": template % ("1", "NaN"), "empty": '{"near_earth_objects": {}, "x": NaN}'}
+    rows = documents.with_parsed(spark.createDataFrame([(k, b) for k, b in bodies.items()], "expected string, body string"))
+    for r in rows.select("expected", "body", documents.verdict(F.lit(200), F.col("doc")).alias("verdict")).collect():
+        assert r.verdict == r.expected == feed_model.verdict(200, r.body)
