@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from perigee.llm.vector_shards import SHARD_VECTORS, search_shards, usable
 
 SCALE = 1024
-#: Components are whole numbers below this, so that sums of products are exact in doubles.
-LARGEST = 2**22
+#: Whole numbers below this, and sums that stay below it, are exact in doubles.
+EXACT = 2.0**53
 #: Percent of the lists read when bounds are compared.
 DEPTHS = (40, 60, 75, 88, 100)
 
@@ -31,8 +31,17 @@ def sort_lists(vectors: np.ndarray) -> bytes:
 
 def read_lists(query: np.ndarray, vectors: np.ndarray, lists: np.ndarray, values: np.ndarray, ranks: np.ndarray,
                k: int) -> tuple[np.ndarray, np.ndarray]:
-    """All rows that can be among the ``k`` best, and their exact scores."""
+    """All rows that can be among the ``k`` best, and their exact scores.
+
+    Where products are too large for doubles, bounds are widened by what rounding can
+    change, and the scores of the rows left are summed in whole numbers of any size.
+    """
     n = len(vectors)
+    with np.errstate(over="ignore"):
+        largest = np.abs(query) @ np.abs(values[:, [0, -1]]).max(axis=1)
+    if not np.isfinite(largest * EXACT):
+        return _whole_scores(query, vectors, np.arange(n), k)
+    slack = 0.0 if largest < EXACT else largest * len(query) * 8 / EXACT
     falls = query > 0
     far_end = query * np.where(falls, values[:, 0], values[:, -1])
     known, alive, depth = np.zeros(n), np.arange(n), 0
@@ -44,10 +53,22 @@ def read_lists(query: np.ndarray, vectors: np.ndarray, lists: np.ndarray, values
         unread = np.where(falls, ranks[alive] < n - depth, ranks[alive] >= depth).astype(float)
         lower, upper = known[alive] + (unread @ np.stack([far_end, last], axis=1)).T
         if len(alive) > k:
-            alive = alive[upper >= np.partition(lower, -k)[-k]]
+            alive = alive[upper + slack >= np.partition(lower, -k)[-k] - slack]
         if len(alive) <= k:
             break
-    return alive, vectors[alive] @ query
+    return _whole_scores(query, vectors, alive, k) if slack else (alive, (vectors[alive] @ query).astype(np.int64))
+
+
+def _whole_scores(query: np.ndarray, vectors: np.ndarray, rows: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The best of ``rows`` with scores summed in Python's whole numbers; one beyond 64 bits is an error."""
+    factors = [int(x) for x in query]
+    scores = np.array([sum(int(v) * f for v, f in zip(vectors[row], factors)) for row in rows], object)
+    if len(rows) > k:
+        best = scores >= np.sort(scores)[-k]
+        rows, scores = rows[best], scores[best]
+    if any(not -2**63 < score < 2**63 for score in scores):
+        raise OverflowError("an inner product does not fit a 64-bit score")
+    return rows, scores.astype(np.int64)
 
 
 def _search(queries: np.ndarray, vectors: np.ndarray, index: bytes, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -58,21 +79,23 @@ def _search(queries: np.ndarray, vectors: np.ndarray, index: bytes, k: int) -> I
     values = vectors[lists, along]
     for query in queries:
         found, scores = read_lists(query, vectors, lists, values, ranks, k)
-        yield found, scores.astype(np.int64)
+        yield found, scores
 
 
 def best_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "vec_id",
                         vector_col: str = "embedding", shard_vectors: int = SHARD_VECTORS) -> DataFrame:
     """The ``k`` highest scores of each query: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
-    Components are floor(1024 x). Vectors that are null, hold null or non-finite components,
-    or one of 4096 or more (whose scores a double may not hold exactly), take no part. A
-    query with fewer candidates gets all; ties go to smaller ids. Other columns are not read.
+    Components are floor(1024 x), of any size; scores are exact, and one of the best that does
+    not fit a long stops the job. Vectors that are null or hold null or non-finite components,
+    and rows without an id, take no part. A query that occurs several times is answered once.
+    A query with fewer candidates gets all; ties go to smaller ids. Other columns are not read.
     """
     def whole(df: DataFrame) -> DataFrame:
-        scaled = F.transform("vector", lambda x: F.floor(x.cast("double") * SCALE))
-        return (df.select(F.col(id_col).alias("id"), F.col(vector_col).alias("vector")).where(usable(F.col("vector")))
-                .where(F.forall("vector", lambda x: F.abs(x) < LARGEST // SCALE)).withColumn("vector", scaled))
+        # Doubles from 2**53 are whole already, and floor() could not return them as longs.
+        scaled = F.transform("vector", lambda x: F.when(F.abs(x) * SCALE < EXACT, F.floor(x * SCALE).cast("double")).otherwise(x * SCALE))
+        return (df.select(F.col(id_col).alias("id"), F.col(vector_col).cast("array<double>").alias("vector"))
+                .where(usable(F.col("vector"))).withColumn("vector", scaled))
 
     return search_shards(whole(vectors), whole(queries), k, "<f8", sort_lists, _search, "long", shard_vectors)
 

@@ -49,11 +49,14 @@ def search_shards(vectors: DataFrame, queries: DataFrame, k: int, dtype: str,
     Both tables have ``id`` and ``vector``, all of one length. ``build`` makes a shard's index;
     ``search`` gets queries, vectors, index and how many to find, and gives for each query the
     rows found and their scores. A query never finds its own id. Ties go to smaller ids.
+    Rows without an id take no part; equal rows count once, and so does an id among the queries.
     """
     keep = k + 1  # the query itself may be among them
-    nth = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
+    vectors, queries = vectors.where(F.col("id").isNotNull()), queries.where(F.col("id").isNotNull())
+    queries = queries.groupBy("id").agg(F.min("vector").alias("vector"))
+    nth = F.dense_rank().over(Window.partitionBy("vector").orderBy("id"))
     entries = (vectors.withColumn("nth", nth).where(F.col("nth") <= keep)
-               .groupBy("vector").agg(F.array_sort(F.collect_list("id")).alias("ids")))
+               .groupBy("vector").agg(F.array_sort(F.collect_set("id")).alias("ids")))
     entries = cut_lineage(entries)
     shards = max(1, -(-entries.count() // shard_vectors))
 

@@ -61,3 +61,22 @@ def test_odd_vectors_ties_and_few_candidates(spark, search):
     pair = table.where("vec_id in (3, 50)")
     assert [(r.query_id, r.vec_id) for r in search(pair, pair.where("vec_id = 3"), 4).collect()] == [(3, 50)]
     assert search(table.where("false"), table.where("false"), 4).count() == 0
+
+
+@pytest.mark.parametrize("search", [nearest_by_cosine, best_inner_products])
+def test_rows_without_an_id_and_repeated_rows(spark, search):
+    rows = [(None, [3.0, 1.0], "x"), (1, [1.0, 1.0], "x"), (1, [1.0, 1.0], "x"), (2, [2.0, 1.5], "x"), (2, [2.0, 1.5], "x"), (3, [-1.0, 0.0], "x")]
+    table = spark.createDataFrame(rows, SCHEMA)
+    got = sorted((r.query_id, r["rank"], r.vec_id) for r in search(table, table.where("vec_id = 1 or vec_id is null"), 3).collect())
+    assert got == [(1, 1, 2), (1, 2, 3)]
+
+
+def test_large_components_are_scored_exactly(spark):
+    small = 2.0**-10
+    rows = [(0, [1.0, small]), (1, [5000.0, 1.0]), (2, [2.0**42, small]), (3, [2.0**42, 3 * small]), (4, [2.0**42, 2 * small]), (5, [-(2.0**60), 0.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    one = table.where("vec_id = 0")
+    got = [tuple(r)[1:] for r in best_inner_products(table, one, 4).orderBy("rank").collect()]
+    assert got == [(1, 3, 2**62 + 3), (2, 4, 2**62 + 2), (3, 2, 2**62 + 1), (4, 1, 5000 * 1024 * 1024 + 1024)]
+    with pytest.raises(Exception, match="does not fit"):  # the fifth is -2**80
+        best_inner_products(table, one, 5).collect()
