@@ -18,10 +18,12 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -37,8 +39,11 @@ ID_BITS = 20
 #: Larger groups are counted by distinct ids, so a long run without a shared cut costs no more than its tokens.
 GROUP_LINKS = 1024
 WORDS_KEPT, LONGEST_WORD = 400_000, 64
+#: How byte-level tokenizers split a text before merging.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Spaces next to other white space, where words cannot be encoded one by one.
 NOT_BY_WORD = re.compile(r"  |\s \s| \Z")
+SPACE_AT_SPACE = re.compile(r" (?:\s|\Z)")  # found much sooner, and in every such text
 FIELDS = {name: pa.int64() for name in ("doc_id", "n_a", "n_b", "n_groups", "n_links")} | {"groups_sha256": pa.string()}
 DOCUMENT = "struct<doc_id:bigint,n_a:bigint,n_b:bigint,n_groups:bigint,n_links:bigint,groups_sha256:string>"
 BLOCK = f"block long, docs array<{DOCUMENT}>, pairs array<long>, holders array<int>, places binary, counts binary, sizes binary"
@@ -63,10 +68,15 @@ class TokenPair:
                         for i, p in enumerate(map(self.b.id_to_piece, range(self.size_b)))]
         self.lengths_a, self.lengths_b = (np.array([*map(len, t)], np.int64) for t in (self.bytes_a, self.bytes_b))
         self.by_word = not any(re.search("[^▁]▁", self.b.id_to_piece(i)) for i in range(self.size_b))
-        self.words_a: dict[str, bytes] = {}
-        self.words_b: dict[str, bytes] = {}
-        #: Ids as text with the mark that follows: "," or "|" for A, "," or ";" for B.
-        self.marked = [b"%d%c" % (i, m) for n, marks in ((self.size_a, b",|"), (self.size_b, b",;")) for i in range(n) for m in marks]
+        # The same vocabulary and split in a library that is several times faster on single words.
+        self.fast = tiktoken.Encoding("words", pat_str=SPLIT, special_tokens={}, mergeable_ranks={
+            t: i for i, t in enumerate(self.bytes_a) if not self.a.get_added_tokens_decoder().get(i)})
+        #: Packed ids of A and B for words seen before.
+        self.words: dict[str, tuple[bytes, bytes]] = {}
+        #: Ids as text with the mark that follows, "," or "|" for A, "," or ";" for B: letters in rows, and which are used.
+        marked = [b"%d%c" % (i, m) for n, marks in ((self.size_a, b",|"), (self.size_b, b",;")) for i in range(n) for m in marks]
+        self.marked = np.array(marked).view(np.uint8).reshape(len(marked), -1)
+        self.marked_used = self.marked > 0
 
     def _encode(self, texts: list[str]) -> Iterator[tuple[bytes, bytes] | None]:
         """Packed ids of whole texts, or None where the tokens' bytes differ from the text."""
@@ -76,24 +86,35 @@ class TokenPair:
             same = b"".join([self.bytes_a[i] for i in a.ids]) == whole == b"".join([self.bytes_b[i] for i in ids_b])
             yield (np.array(a.ids, np.int32).tobytes(), np.array(ids_b, np.int32).tobytes()) if same and text else None
 
+    def _learn(self, words: list[str]) -> set[str]:
+        """Remember the ids of new words; returns those whose tokens' bytes differ from the word."""
+        texts = [f" {w}" for w in words]
+        sides = [*map(self.fast.encode_ordinary, texts)], self.b.encode(words, num_threads=1)
+        packed = []
+        for ids in sides:
+            data = np.fromiter(chain.from_iterable(ids), np.int32).tobytes()
+            stops = np.cumsum([0, *map(len, ids)]) * 4
+            packed.append([data[i:j] for i, j in pairwise(stops.tolist())])
+        self.words.update(zip(words, zip(*packed)))
+        back = lambda ids: b"".join(map(self.bytes_b.__getitem__, ids))
+        return {w for w, t, ids in zip(words, texts, sides[1]) if t.encode() != back(ids)}
+
     def encode(self, texts: list[str]) -> list[tuple[bytes, bytes] | None]:
         """Packed ids by A and B of each text; None for texts without tokens."""
-        split = [t.split(" ") if self.by_word and not NOT_BY_WORD.search(f" {t}") else None for t in texts]
-        if len(self.words_a) > WORDS_KEPT:
-            self.words_a.clear()
-            self.words_b.clear()
-        new = [*{w for words in split if words for w in words} - self.words_a.keys()]
-        for word, ids in zip(new, self._encode(new)):
-            self.words_a[word], self.words_b[word] = ids or (b"", b"")
-        odd = {w for w in new if not self.words_a[w]}
-        out = []
+        unusual = lambda t: SPACE_AT_SPACE.search(t) and NOT_BY_WORD.search(t)
+        split = [t.split(" ") if self.by_word and not unusual(f" {t}") else None for t in texts]
+        if len(self.words) > WORDS_KEPT:
+            self.words.clear()
+        new = [*set(chain.from_iterable(filter(None, split))) - self.words.keys()]
+        odd, out = self._learn(new) if new else set(), []
         for text, words in zip(texts, split):
             if words is None or (odd and not odd.isdisjoint(words)):
                 out += self._encode([text])
             else:
-                out.append((b"".join(map(self.words_a.__getitem__, words)), b"".join(map(self.words_b.__getitem__, words))))
+                found = [*map(self.words.__getitem__, words)]
+                out.append((b"".join([f[0] for f in found]), b"".join([f[1] for f in found])))
         for word in odd.union(w for w in new if len(w) > LONGEST_WORD):
-            del self.words_a[word], self.words_b[word]
+            del self.words[word]
         return out
 
 
@@ -184,11 +205,10 @@ def align_block(coder: TokenPair, block: int, doc_ids: list, texts: list[str]) -
         marks_b[cuts_b[1:] - 1] += 1
         order[np.arange(len(ids_a)) + np.repeat(cuts_b[:-1], in_a)] = marks_a
         order[np.arange(len(ids_b)) + np.repeat(cuts_a[1:], in_b)] = marks_b
-        digests, start = [], 0
-        for stop in (stops_a + stops_b).tolist():
-            text = b"".join(map(coder.marked.__getitem__, order[start:stop].tolist()))
-            digests.append(hashlib.sha256(text[:-1]).hexdigest())
-            start = stop
+        used = coder.marked_used[order]
+        text = coder.marked[order][used].tobytes()
+        stops = np.append(0, np.cumsum(used.sum(axis=1)))[np.append(0, stops_a + stops_b)]
+        digests = [hashlib.sha256(text[i:j - 1]).hexdigest() for i, j in pairwise(stops.tolist())]
         docs = list(zip(n_a.tolist(), n_b.tolist(), groups.tolist(), links.tolist(), digests))
         keys, counts = linked_pairs(ids_a, ids_b, cuts_a, cuts_b, np.repeat(np.arange(len(held)), groups))
     doc, pair = keys >> 2 * ID_BITS, keys & (1 << 2 * ID_BITS) - 1
