@@ -38,12 +38,15 @@ JOBS = {
     "off_day_approaches": feed.off_day_approaches_job,
     "reject_bad_objects": feed.reject_bad_objects_job,
     "missing_documents": feed.missing_documents_job,
+    "feed_field_profile": feed.feed_field_profile_job,
+    "refetch_changes": feed.refetch_changes_job,
     "daily_ingest": loads.daily_ingest_job,
     "summary_refresh": loads.summary_refresh_job,
     "backfill_range": loads.backfill_range_job,
     "day_by_day_replay": loads.day_by_day_replay_job,
     "rebuild_from_raw": loads.rebuild_from_raw_job,
     "reload_refetched_days": loads.reload_refetched_days_job,
+    "raw_table_audit": loads.raw_table_audit_job,
     "create_partitioned_table": tables.create_partitioned_table_job,
     "clustered_write": tables.clustered_write_job,
     "layout_repair": tables.layout_repair_job,
@@ -64,6 +67,10 @@ JOBS = {
     "orbiting_body_counts": reports.orbiting_body_counts_job,
     "object_profile": reports.object_profile_job,
     "attribute_drift": reports.attribute_drift_job,
+    "object_catalog": reports.object_catalog_job,
+    "hazard_watchlist": reports.hazard_watchlist_job,
+    "closest_approaches_weekly": reports.closest_approaches_weekly_job,
+    "late_loads": reports.late_loads_job,
     "hazard_lookup": reports.hazard_lookup_job,
     "bounded_scan": reports.bounded_scan_job,
     "hazard_classifier": models.hazard_classifier_job,

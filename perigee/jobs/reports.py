@@ -11,6 +11,7 @@ from perigee.jobs.common import (
     prepare,
     run_span,
 )
+from perigee.functions.json_fields import STRIP_PATTERN
 from perigee.operators import objects, summary
 from perigee.plans import layout, refresh
 from perigee.plans.workspace import new_folder
@@ -206,3 +207,71 @@ WHERE observation_date BETWEEN {FIRST_RUN_DATE_SQL} AND {LAST_RUN_DATE_SQL}
 
 
 ALL_OBSERVATIONS_SQL = f"SELECT {OBSERVATION_COLUMN_LIST} FROM neo_observations"
+
+
+def object_catalog_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest known name, magnitude, size and flags of every object."""
+    prepare(spark)
+    return objects.object_catalog(tables.observations(spark, data_dir))
+
+
+def _latest_known(column: str, value: str, known: str) -> str:
+    return f"max(CASE WHEN {known} THEN {{'at': ingestion_timestamp, 'v': {value}}} END).v AS {column}"
+
+
+OBJECT_CATALOG_SQL = f"""
+WITH cleaned AS (
+  SELECT * REPLACE (regexp_replace(name, '{STRIP_PATTERN}', '', 'g') AS name) FROM neo_observations WHERE neo_id IS NOT NULL)
+SELECT neo_id, {_latest_known("name", "name", "name <> ''")},
+       {", ".join(_latest_known(c, c, f"NOT isnan({c}) AND {c} <> 0") for c in (
+           "absolute_magnitude_h", "estimated_diameter_min_meters", "estimated_diameter_max_meters"))},
+       {", ".join(_latest_known(c, c, f"{c} IS NOT NULL") for c in ("is_potentially_hazardous", "is_sentry_object"))},
+       {_latest_known("nasa_jpl_url", "nasa_jpl_url", "nasa_jpl_url <> ''")}, max(ingestion_timestamp) AS last_loaded
+FROM cleaned GROUP BY neo_id
+"""
+
+
+def hazard_watchlist_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Objects newly flagged hazardous, or whose flag changed, in every load."""
+    prepare(spark)
+    return objects.hazard_watchlist(tables.observations(spark, data_dir))
+
+
+HAZARD_WATCHLIST_SQL = """
+WITH loads AS (
+  SELECT neo_id, CAST(ingestion_timestamp AS DATE) AS load_date, bool_or(is_potentially_hazardous) AS flag
+  FROM neo_observations WHERE neo_id IS NOT NULL AND is_potentially_hazardous IS NOT NULL GROUP BY ALL),
+compared AS (
+  SELECT *, lag(flag) OVER w AS previous, lag(load_date) OVER w AS previous_load_date
+  FROM loads WINDOW w AS (PARTITION BY neo_id ORDER BY load_date))
+SELECT load_date, neo_id, CASE WHEN previous IS NULL THEN 'new' WHEN flag THEN 'flagged' ELSE 'cleared' END AS change, previous_load_date
+FROM compared WHERE flag IS DISTINCT FROM coalesce(previous, false)
+"""
+
+
+def closest_approaches_weekly_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten closest approaches of every week."""
+    prepare(spark)
+    return summary.closest_approaches_weekly(tables.observations(spark, data_dir))
+
+
+CLOSEST_APPROACHES_WEEKLY_SQL = """
+SELECT CAST(date_trunc('week', observation_date) AS DATE) AS week_start,
+       row_number() OVER (PARTITION BY date_trunc('week', observation_date) ORDER BY miss_distance_km, observation_date, neo_id) AS rank,
+       neo_id, observation_date, miss_distance_km
+FROM (SELECT DISTINCT neo_id, observation_date, miss_distance_km FROM neo_observations
+      WHERE neo_id IS NOT NULL AND observation_date IS NOT NULL AND isfinite(miss_distance_km) AND miss_distance_km > 0)
+QUALIFY rank <= 10
+"""
+
+
+def late_loads_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows loaded more than a week after their approach date."""
+    prepare(spark)
+    return summary.late_loads(tables.observations(spark, data_dir))
+
+
+LATE_LOADS_SQL = f"""
+SELECT {OBSERVATION_COLUMN_LIST}, date_diff('day', observation_date, CAST(ingestion_timestamp AS DATE)) AS delay_days
+FROM neo_observations WHERE delay_days > {summary.TRAILING_DAYS}
+"""

@@ -7,9 +7,10 @@ window functions, which would put all of that object's rows in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from perigee.functions import json_fields as J
 from perigee.sources.tables import OBSERVATION_COLUMNS, OBSERVATION_VALUE_COLUMNS
 
 DRIFT_ATTRIBUTES = [
@@ -81,3 +82,70 @@ def days_with_reruns(obs: DataFrame) -> DataFrame:
         .select("observation_date")
         .distinct()
     )
+
+
+def object_catalog(obs: DataFrame) -> DataFrame:
+    """One record per object: the latest known value of each attribute, and when it was last loaded.
+
+    Each attribute is taken on its own from the row with the latest load time at which it was
+    known; ties go to the larger value. NULL, NaN and the 0 and '' that loading writes for
+    fields the feed left out are not known; a false flag is. One aggregation whose partial
+    results hold one value per attribute, so an object with very many rows costs no more.
+    """
+    known = known_attributes()
+    loaded = F.col("ingestion_timestamp")
+    latest = [
+        F.max(F.when(value.isNotNull(), F.struct(loaded, value.alias("value"))))["value"].alias(name)
+        for name, value in known.items()
+    ]
+    return (
+        obs.where(F.col("neo_id").isNotNull())
+        .groupBy("neo_id")
+        .agg(*latest, F.max(loaded).alias("last_loaded"))
+    )
+
+
+def known_attributes() -> dict[str, Column]:
+    """The attributes of an object, NULL where a row does not know them."""
+    def number(name: str) -> Column:
+        return F.when(~F.isnan(name) & (F.col(name) != 0), F.col(name))
+
+    def text(value: Column) -> Column:
+        return F.when(value != "", value)
+
+    return {
+        "name": text(J.strip(F.col("name"))),
+        "absolute_magnitude_h": number("absolute_magnitude_h"),
+        "estimated_diameter_min_meters": number("estimated_diameter_min_meters"),
+        "estimated_diameter_max_meters": number("estimated_diameter_max_meters"),
+        "is_potentially_hazardous": F.col("is_potentially_hazardous"),
+        "is_sentry_object": F.col("is_sentry_object"),
+        "nasa_jpl_url": text(F.col("nasa_jpl_url")),
+    }
+
+
+def hazard_watchlist(obs: DataFrame) -> DataFrame:
+    """For every daily load, the objects newly flagged hazardous or whose flag changed.
+
+    A load is all rows loaded on one UTC day. An object is compared with the latest earlier load
+    that held it, however long ago. Rows are first reduced to one per object and load, so what
+    is ordered by date within an object is bounded by the number of loads.
+
+    Columns: load_date, neo_id, change ('new', 'flagged' or 'cleared'), previous_load_date.
+    """
+    flags = (
+        obs.where(F.col("neo_id").isNotNull() & F.col("is_potentially_hazardous").isNotNull())
+        .groupBy("neo_id", F.to_date("ingestion_timestamp").alias("load_date"))
+        .agg(F.bool_or("is_potentially_hazardous").alias("flag"))
+    )
+    before = Window.partitionBy("neo_id").orderBy("load_date")
+    compared = flags.withColumns({
+        "previous": F.lag("flag").over(before),
+        "previous_load_date": F.lag("load_date").over(before),
+    })
+    change = (
+        F.when(F.col("flag") & F.col("previous").isNull(), "new")
+        .when(F.col("flag") & ~F.col("previous"), "flagged")
+        .when(~F.col("flag") & F.col("previous"), "cleared")
+    )
+    return compared.select("load_date", "neo_id", change.alias("change"), "previous_load_date").where("change IS NOT NULL")

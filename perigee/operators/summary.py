@@ -10,13 +10,16 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # log2 of the HLL sketch's bucket count: 2^12 buckets give about 1.6% standard
 # error; 15 keeps the daily counts well within 2% at every scale tested.
 SKETCH_LG_K = 15
 
+# Days that the trailing view covers; rows loaded later than that never appear in it.
+TRAILING_DAYS = 7
+
 SUMMARY_COLUMNS = [
     "observation_date",
     "total_observations",
@@ -167,7 +170,7 @@ def verify_days(obs: DataFrame, days: list[dt.date]) -> DataFrame:
     )
 
 
-def trailing_volume(obs: DataFrame, as_of: dt.date | None = None, days: int = 7) -> DataFrame:
+def trailing_volume(obs: DataFrame, as_of: dt.date | None = None, days: int = TRAILING_DAYS) -> DataFrame:
     """Rows, distinct objects and hazardous rows per date since ``as_of - days``, newest first."""
     since = F.date_sub(F.lit(as_of) if as_of else F.current_date(), days)
     return (
@@ -201,3 +204,38 @@ def range_summary(obs: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
 def orbiting_body_counts(obs: DataFrame) -> DataFrame:
     """Rows per (observation_date, orbiting_body), bodies taken as stored."""
     return obs.groupBy("observation_date", "orbiting_body").agg(F.count(F.lit(1)).alias("n"))
+
+
+def closest_approaches_weekly(obs: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` closest approaches of each week (Monday to Sunday) by observation date.
+
+    Copies of an approach count once. Rows without an object, a date or a finite distance above
+    0 are left out. Equal distances rank by earlier date, then by object id. Every task passes on
+    only its own ``k`` best of a week (Spark limits ranked windows before the shuffle for ``k`` up to
+    1000), so a week that holds most of the rows is never sorted in one task.
+
+    Columns: week_start, rank (from 1), neo_id, observation_date, miss_distance_km.
+    """
+    distance = F.col("miss_distance_km")
+    approaches = (
+        obs.where(F.col("neo_id").isNotNull() & F.col("observation_date").isNotNull())
+        .where((distance > 0) & (distance < float("inf")))
+        .select("neo_id", "observation_date", "miss_distance_km")
+        .distinct()
+        .withColumn("week_start", F.trunc("observation_date", "week"))
+    )
+    order = Window.partitionBy("week_start").orderBy("miss_distance_km", "observation_date", "neo_id")
+    return (
+        approaches.withColumn("rank", F.row_number().over(order))
+        .where(F.col("rank") <= k)
+        .select("week_start", "rank", "neo_id", "observation_date", "miss_distance_km")
+    )
+
+
+def late_loads(obs: DataFrame, max_delay: int = TRAILING_DAYS) -> DataFrame:
+    """Rows loaded more than ``max_delay`` days after their approach date, with that delay.
+
+    Days are calendar days in UTC. Every row is judged by its own load time, repeats included.
+    """
+    delay = F.date_diff(F.to_date("ingestion_timestamp"), "observation_date")
+    return obs.withColumn("delay_days", delay).where(F.col("delay_days") > max_delay)

@@ -23,6 +23,10 @@ PAIRS = {
     "orbiting_body_counts": (reports.orbiting_body_counts_job, reports.ORBITING_BODY_COUNTS_SQL),
     "object_profile": (reports.object_profile_job, reports.OBJECT_PROFILE_SQL),
     "attribute_drift": (reports.attribute_drift_job, reports.ATTRIBUTE_DRIFT_SQL),
+    "object_catalog": (reports.object_catalog_job, reports.OBJECT_CATALOG_SQL),
+    "hazard_watchlist": (reports.hazard_watchlist_job, reports.HAZARD_WATCHLIST_SQL),
+    "closest_approaches_weekly": (reports.closest_approaches_weekly_job, reports.CLOSEST_APPROACHES_WEEKLY_SQL),
+    "late_loads": (reports.late_loads_job, reports.LATE_LOADS_SQL),
     "hazard_lookup": (reports.hazard_lookup_job, reports.HAZARDOUS_APPROACHES_OF_DAY_SQL),
     "bounded_scan": (reports.bounded_scan_job, reports.ROWS_IN_RUN_SPAN_SQL),
     "clustered_write": (tables.clustered_write_job, reports.ALL_OBSERVATIONS_SQL),
