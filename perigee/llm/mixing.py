@@ -1,6 +1,4 @@
-"""Mix documents so that no source, language or topic dominates, or so that tokens meet target shares.
-
-``balance_documents`` derives limits from the measured shares and thins only what is above them.
+"""Mix documents so that their tokens meet shares per source, language and topic.
 
 ``mix_documents`` meets given shares by iterative proportional fitting: the
 tokens of every combination of categories are summed, then scaled to each target in
@@ -8,12 +6,14 @@ turn until all hold at once. The factor of a combination, times a common rate, i
 the probability with which its documents are drawn. Only the combinations named by
 the targets are counted apart (all else is one category per dimension), so the table
 on the driver has at most the product of the targets' lengths, whatever the corpus holds.
+
+``balance_documents`` derives the targets from the measured shares, lowering only those of
+values that dominate the table.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,6 +26,8 @@ OTHER = "(other)"
 ROUNDS, TOLERANCE = 200, 1e-9
 #: Values with less than this share of all tokens are never thinned, which bounds how many are counted apart.
 SMALL = 0.01
+#: How far a value may be above an even share before it counts as dominant.
+LEEWAY = 1.25
 
 Targets = Mapping[str, Mapping[str, float]]
 
@@ -71,13 +73,17 @@ def mix_documents(docs: DataFrame, targets: Targets, tokens: Column, key: Column
     ``key`` and ``seed`` alone: repeated keys are drawn together and a
     retried task draws the same. An empty table stays empty.
     """
-    cells = {name: f"_cell_{i}" for i, name in enumerate(targets)}
-    counted = docs.withColumns({"tokens": tokens.cast("long")} | {c: _category(n, targets[n]) for n, c in cells.items()})
-    sums = counted.groupBy(*cells.values()).agg(F.sum("tokens").alias("tokens")).collect()
+    counted = docs.withColumn("tokens", tokens.cast("long"))
+    return _drawn(counted, counted.select(*targets, "tokens"), targets, key, share, seed)
+
+
+def _drawn(counted: DataFrame, sums: DataFrame, targets: Targets, key: Column, share: float, seed: int) -> DataFrame:
+    """``counted`` with probabilities that follow from ``sums``, the tokens by value of the targets' columns."""
+    categories = [_category(name, target) for name, target in targets.items()]
     values = [[*target, OTHER] for target in targets.values()]
     table = np.zeros([len(v) for v in values])
-    for row in sums:
-        table[tuple(v.index(row[c]) for v, c in zip(values, cells.values()))] = row["tokens"] or 0
+    for row in sums.groupBy(*[c.alias(f"_{i}") for i, c in enumerate(categories)]).agg(F.sum("tokens")).collect():
+        table[tuple(v.index(cell) for v, cell in zip(values, row[:-1]))] = row[-1] or 0
     wanted = []
     for axis, target in enumerate(targets.values()):
         named, left = np.array([*target.values()]), 1 - sum(target.values())
@@ -90,68 +96,45 @@ def mix_documents(docs: DataFrame, targets: Targets, tokens: Column, key: Column
     chances = F.create_map(*[F.lit(x) for at in np.argwhere(table > 0) for x in (
         "\x1f".join(v[i] for v, i in zip(values, at)), float(rates[tuple(at)]))]) if table.any() else None
     chance = F.lit(share) if chances is None else F.coalesce(
-        F.try_element_at(chances, F.concat_ws("\x1f", *cells.values())), F.lit(share))
-    return (counted.withColumn("probability", chance).withColumn("sampled", _draw(key, seed) < F.col("probability"))
-            .drop(*cells.values()))
+        F.try_element_at(chances, F.concat_ws("\x1f", *categories)), F.lit(share))
+    return counted.withColumn("probability", chance).withColumn("sampled", _draw(key, seed) < F.col("probability"))
 
 
-def limited_rates(tokens: np.ndarray, ceilings: list[np.ndarray], most: list[np.ndarray]) -> list[np.ndarray]:
-    """Factors of at most 1 for each axis whose product keeps every category within its limits.
+def balanced_targets(shares: Mapping[str, float], alike: float, most: Mapping[str, float]) -> dict[str, float]:
+    """Target shares of the values above their limit; all others keep their proportions.
 
-    ``ceilings`` are tokens, ``most`` shares of all tokens kept. Only what is above a limit is
-    reduced, so a rare category never lowers the others; a share below 1 always leaves
-    that part of the category's own tokens, however little there is besides it.
+    No value keeps more tokens than ``alike`` of the whole, and none listed in ``most`` gets a larger
+    share of what is kept. The shares left to the others never fall.
     """
-    rates = [np.ones(n) for n in tokens.shape]
-    for _ in range(ROUNDS):
-        before = np.concatenate(rates)
-        for axis in range(tokens.ndim):
-            rest = tuple(i for i in range(tokens.ndim) if i != axis)
-            kept = tokens * reduce(np.multiply.outer, rates)
-            have = kept.sum(axis=rest)
-            allowed = np.minimum(ceilings[axis], most[axis] * np.maximum(kept.sum(), tokens.sum(axis=rest)))
-            rates[axis] = np.minimum(1, rates[axis] * np.divide(allowed, have, out=np.ones_like(have), where=have > 0))
-        if np.abs(np.concatenate(rates) - before).max(initial=0) < TOLERANCE:
-            break
-    return rates
+    capped = {v: min(s, alike) for v, s in shares.items() if s > alike and v not in most}
+    kept = 1 - sum(shares[v] - c for v, c in capped.items())
+    limited = {v: limit for v, limit in most.items() if shares.get(v, 0) > limit}
+    return {v: c / kept * (1 - sum(limited.values())) for v, c in capped.items()} | limited
 
 
 def balance_documents(docs: DataFrame, balanced: Sequence[str], most: Targets, tokens: Column, key: Column,
                       seed: int = 17) -> DataFrame:
-    """Add ``tokens``, ``probability`` and ``sampled``, thinning only values that dominate the table.
+    """Add ``tokens``, ``probability`` and ``sampled``, with targets that follow from the measured shares.
 
-    A value of a ``balanced`` column keeps at most as large a part of all tokens as two random
-    tokens are likely to share a value of that column. This follows from the measured shares: equal
-    values all stay whole, and no column costs more than a quarter of the tokens. ``most``
-    maps other columns to the largest share of the kept tokens that a value may have.
-    Null and small values stay whole. The draw is that of ``mix_documents``.
+    A value of a ``balanced`` column keeps at most a quarter more of all tokens than the chance that two
+    random tokens share a value of that column: values of about equal size all keep their shares, and
+    no column costs more than a quarter of the tokens. ``most`` maps other columns to the largest
+    share of the kept tokens that a value may have. All else, null included, keeps its proportions.
+    The targets are then met, and documents drawn, as in ``mix_documents``.
     """
-    names = [*balanced, *most]
+    names = list(dict.fromkeys([*balanced, *most]))
     counted = docs.withColumn("tokens", tokens.cast("long"))
-    sums = cut_lineage(counted.groupBy(*[F.col(n).cast("string").alias(f"_{i}") for i, n in enumerate(names)])
-                       .agg(F.sum("tokens").cast("double").alias("tokens")))
-    total = sums.agg(F.sum("tokens")).first()[0] or 0.0
-    values, ceilings, shares = [], [], []
-    for i, name in enumerate(names):
-        limits = most.get(name, {})
-        ceiling = float("inf")
+    sums = cut_lineage(counted.groupBy(*[F.col(n).cast("string").alias(n) for n in names]).agg(F.sum("tokens").cast("double").alias("tokens")))
+    total = sums.agg(F.sum("tokens")).first()[0] or 1.0
+    targets = {}
+    for name in names:
+        by_value = sums.where(F.col(name).isNotNull()).groupBy(name).agg((F.sum("tokens") / total).alias("share"))
+        alike = 1.0
         if name in balanced:
-            by_value = sums.where(F.col(f"_{i}").isNotNull()).groupBy(f"_{i}").agg(F.sum("tokens").alias("tokens"))
-            alike = by_value.agg(F.sum(F.col("tokens") * F.col("tokens"))).first()[0] or 0.0
-            ceiling = max(alike / (total or 1), SMALL * total)
-            limits = {r[0]: 1.0 for r in by_value.where(F.col("tokens") > ceiling).collect()}
-        values.append([*limits])
-        ceilings.append(np.array([*[ceiling] * len(limits), np.inf]))
-        shares.append(np.array([*limits.values(), 1.0]))
-    place = [F.coalesce(F.array_position(F.lit(v).cast("array<string>"), F.col(f"_{i}")), F.lit(0)) for i, v in enumerate(values)]
-    table = np.zeros([len(v) + 1 for v in values])
-    for row in sums.groupBy(*[p.cast("int").alias(f"at_{i}") for i, p in enumerate(place)]).agg(F.sum("tokens")).collect():
-        table[tuple(at - 1 for at in row[:-1])] = row[-1] or 0  # 0, no limited value, is the last place
-    chance = F.lit(1.0)
-    for name, value, rates in zip(names, values, limited_rates(table, ceilings, shares)):
-        for v, rate in zip(value, rates.tolist()):
-            chance = chance * F.when(F.col(name).cast("string") == v, rate).otherwise(1.0)
-    return counted.withColumn("probability", chance).withColumn("sampled", _draw(key, seed) < F.col("probability"))
+            alike = max(LEEWAY * (by_value.agg(F.sum(F.col("share") * F.col("share"))).first()[0] or 0.0), SMALL)
+        large = by_value.where((F.col("share") > alike) | F.col(name).isin([*most.get(name, {})]))
+        targets[name] = balanced_targets({r[0]: r[1] for r in large.collect()}, alike, most.get(name, {}))
+    return _drawn(counted, sums, targets, key, 1.0, seed)
 
 
 #: Columns in which no value shall dominate the corpus.
@@ -165,6 +148,11 @@ def text_topic(text: Column) -> Column:
     return (F.when(text.contains(" | "), "table").when(text.rlike("[*$%&#]{3}"), "symbols").otherwise("prose"))
 
 
+def document_key(doc_id: Column, text: Column) -> Column:
+    """What a document's draw depends on: its id, or its text where it has none."""
+    return F.coalesce(doc_id.cast("long"), F.xxhash64(text))
+
+
 def word_count(text: Column) -> Column:
     """Words of a text as a cheap measure of its tokens, with one for its end."""
     return F.coalesce(F.regexp_count(text, F.lit(r"\S+")), F.lit(0)) + 1
@@ -173,5 +161,6 @@ def word_count(text: Column) -> Column:
 def sampled_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Balance all documents by source, language and topic and say which are drawn."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").withColumn("topic", text_topic(F.col("text")))
-    mixed = balance_documents(docs, CORPUS_BALANCED, CORPUS_MOST, word_count(F.col("text")), F.col("doc_id"))
+    mixed = balance_documents(docs, CORPUS_BALANCED, CORPUS_MOST, word_count(F.col("text")),
+                              document_key(F.col("doc_id"), F.col("text")))
     return mixed.select("doc_id", "source", "lang", "topic", "tokens", "probability", "sampled")
