@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perigee.llm.language_id import UNKNOWN, identify_languages, train_language_network
-from perigee.llm.mixing import CORPUS_BALANCED, CORPUS_MOST, balance_documents, text_topic, word_count
+from perigee.llm.mixing import CORPUS_BALANCED, CORPUS_MOST, balance_documents, document_key, text_topic, word_count
 from perigee.llm.packing import pack_documents
 from perigee.llm.secret_scan import find_secrets, redact
 from perigee.llm.simhash_dedup import near_duplicates
@@ -57,9 +57,9 @@ def without_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Thin sources, languages and topics that dominate the corpus; the others stay whole."""
+    """Draw documents so that no source, language or topic dominates the corpus."""
     mixed = balance_documents(docs.withColumn("topic", text_topic(F.col("text"))), CORPUS_BALANCED, CORPUS_MOST,
-                              word_count(F.col("text")), F.col("doc_id"))
+                              word_count(F.col("text")), document_key(F.col("doc_id"), F.col("text")))
     return mixed.where("sampled").select(docs.columns)
 
 
