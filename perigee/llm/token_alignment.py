@@ -32,13 +32,13 @@ from tokenizers import Tokenizer
 from perigee.plans.workspace import new_folder
 
 #: Bytes of text merged at once; a longer document is a block of its own.
-BLOCK_BYTES = 4 * 2**20
+BLOCK_BYTES = 2 * 2**20
 LANE_TOKENS = 256
 #: Bits of a pair's number for the id of B; as many are left for the id of A, and the document's place goes before.
 ID_BITS = 20
 #: Larger groups are counted by distinct ids, so a long run without a shared cut costs no more than its tokens.
 GROUP_LINKS = 1024
-WORDS_KEPT, LONGEST_WORD = 400_000, 64
+WORDS_KEPT, LONGEST_WORD = 200_000, 64
 #: How byte-level tokenizers split a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Spaces next to other white space, where words cannot be encoded one by one.
