@@ -69,13 +69,13 @@ class TierPacker:
 
     def add(self, piece: Piece) -> None:
         """Take a document: full longest windows stand alone, the rest is routed to its tier."""
-        longest = self.tiers[-1]
-        while piece.length >= longest:
-            whole, piece = piece.cut(longest)
-            self.ready[longest].append([whole])
-            self.waiting += longest
-        self._route(piece)
+        longest, size = self.tiers[-1], self.tiers[-1] * ID_BYTES
         self.waiting += piece.length
+        whole = piece.length // longest
+        for i in range(whole):
+            ids = piece.ids[i * size:(i + 1) * size]
+            self.ready[longest].append([Piece(piece.doc, piece.start + i * longest, ids, piece.doc_tokens)])
+        self._route(piece.cut(whole * longest)[1] if whole else piece)
 
     def _route(self, piece: Piece) -> None:
         if piece.ids:
