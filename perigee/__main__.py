@@ -44,6 +44,7 @@ JOBS = {
     "summary_refresh": loads.summary_refresh_job,
     "backfill_range": loads.backfill_range_job,
     "day_by_day_replay": loads.day_by_day_replay_job,
+    "scheduled_daily_load": loads.scheduled_daily_load_job,
     "rebuild_from_raw": loads.rebuild_from_raw_job,
     "reload_refetched_days": loads.reload_refetched_days_job,
     "raw_table_audit": loads.raw_table_audit_job,

@@ -33,7 +33,7 @@ from perigee.operators import documents as D
 from perigee.operators import flatten as FL
 from perigee.plans import layout
 from perigee.plans.sizing import rows_not_in
-from perigee.plans.workspace import cut_lineage, path_exists
+from perigee.plans.workspace import cut_lineage, path_exists, staged
 from perigee.sources.tables import OBSERVATION_COLUMNS, OBSERVATION_VALUE_COLUMNS, PARTITION_COLUMN
 
 
@@ -64,7 +64,7 @@ def parse_once(current: DataFrame) -> tuple[DataFrame, DataFrame]:
     ``status`` is (run_date, segment, doc_id, verdict); ``rows`` are the
     flattened rows of valid documents tagged with run_date.
     """
-    both = cut_lineage(FL.documents_and_rows(D.with_verdicts(current), [*D.DOCUMENT_KEY, "doc_id"]))
+    both = staged(FL.documents_and_rows(D.with_verdicts(current), [*D.DOCUMENT_KEY, "doc_id"]), "parsed")
     status = both.select(*D.DOCUMENT_KEY, "doc_id", "verdict").distinct()
     rows = both.where("is_row").select("run_date", *OBSERVATION_VALUE_COLUMNS)
     return status, rows

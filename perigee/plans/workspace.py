@@ -48,6 +48,17 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def staged(df: DataFrame, purpose: str, by: str | None = None) -> DataFrame:
+    """Write ``df`` once as Parquet in the workspace and return it read back.
+
+    For rows that several later steps read in part: they open only the columns they use and,
+    with ``by``, only the values of that column they ask for.
+    """
+    folder = new_folder(df.sparkSession, purpose)
+    (df.write.partitionBy(by) if by else df.write).parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder).select(*df.columns)
+
+
 def _located(spark: SparkSession, path: str):
     """The path and its file system as Spark sees them: without a scheme, the cluster's default."""
     hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

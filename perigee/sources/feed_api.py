@@ -10,11 +10,8 @@ returned with its status and attempt count, so downstream validation marks it
 as an error response rather than losing the day. The API key never appears in
 the stored request URL.
 
-Two transports are built in: ``http`` (the live service) and ``recorded``,
-which answers from a table of earlier fetches (run_date, segment, fetched_at,
-http_status, body), serving a day's recorded fetches in time order as the
-successive attempts. The recorded transport lets the job run where the
-service cannot be reached.
+``recorded_answers`` applies the same rule to fetches that were recorded
+earlier, where the service can't or needn't be asked again.
 """
 
 from __future__ import annotations
@@ -26,12 +23,19 @@ import urllib.error
 import urllib.parse
 import urllib.request
 
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
+from perigee.operators.documents import DOCUMENT_KEY, one_copy_each
+from perigee.plans.sizing import broadcast_if_small
+from perigee.plans.workspace import cut_lineage
+
 FEED_SCHEMA = (
     "run_date DATE, segment STRING, fetched_at TIMESTAMP, http_status INT, "
     "request_url STRING, body STRING, attempts INT"
 )
+RETRIES = 2
 
 
 class DaysPartition(InputPartition):
@@ -53,15 +57,13 @@ class FeedReader(DataSourceReader):
         self.end = dt.date.fromisoformat(options["end"])
         self.segments = [s for s in options.get("segments", "").split(",") if s] or [""]
         self.url = options.get("url", "")
-        if options.get("transport", "http") == "http" and not self.url:
-            raise ValueError("the http transport needs the feed endpoint as option 'url'")
+        if not self.url:
+            raise ValueError("the feed endpoint is needed as option 'url'")
         self.api_key = options.get("api_key", "DEMO_KEY")
         self.timeout = float(options.get("timeout", "30"))
-        self.retries = int(options.get("retries", "2"))
+        self.retries = int(options.get("retries", RETRIES))
         self.pause = float(options.get("pause_seconds", "5"))
         self.max_parallel = int(options.get("max_parallel", "4"))
-        self.transport = options.get("transport", "http")
-        self.recorded = options.get("recorded_path")
 
     def partitions(self):
         days = [(self.start + dt.timedelta(days=i)).isoformat() for i in range((self.end - self.start).days + 1)]
@@ -74,7 +76,7 @@ class FeedReader(DataSourceReader):
             params["segment"] = segment
         return f"{self.url}?{urllib.parse.urlencode(params)}"
 
-    def _http(self, day: str, segment: str):
+    def _answers(self, day: str, segment: str):
         url = self.request_url(day, segment)
         while True:
             try:
@@ -85,36 +87,15 @@ class FeedReader(DataSourceReader):
             except (OSError, http.client.HTTPException) as err:
                 yield 599, f"transport error: {type(err).__name__}", dt.datetime.now(dt.timezone.utc)
 
-    def _recorded(self, day: str, segment: str):
-        import pyarrow.parquet as pq
-
-        table = pq.read_table(
-            self.recorded,
-            columns=["run_date", "segment", "fetched_at", "http_status", "body"],
-            filters=[("run_date", "=", dt.date.fromisoformat(day))] + (
-                [("segment", "=", segment)] if segment else []),
-        ).to_pylist()
-        answers = sorted(table, key=lambda r: r["fetched_at"])
-        if not answers:
-            answers = [{"http_status": 404, "body": "no recorded response", "fetched_at": None}]
-        i = 0
-        while True:
-            r = answers[min(i, len(answers) - 1)]
-            i += 1
-            yield r["http_status"], r["body"], r["fetched_at"] or dt.datetime.now(dt.timezone.utc)
-
     def read(self, partition: DaysPartition):
         for day in partition.days:
             for segment in partition.segments:
-                answers = self._http(day, segment) if self.transport == "http" else self._recorded(day, segment)
+                answers = self._answers(day, segment)
                 for attempt in range(1, self.retries + 2):
                     status, body, fetched_at = next(answers)
                     if status == 200 or attempt == self.retries + 1:
                         break
-                    if self.transport == "http":
-                        time.sleep(self.pause * attempt)
-                if fetched_at.tzinfo is None:
-                    fetched_at = fetched_at.replace(tzinfo=dt.timezone.utc)
+                    time.sleep(self.pause * attempt)
                 yield (
                     dt.date.fromisoformat(day), segment or None, fetched_at, int(status),
                     mask_key(self.request_url(day, segment)), body, attempt,
@@ -122,9 +103,8 @@ class FeedReader(DataSourceReader):
 
 
 class FeedDataSource(DataSource):
-    """``format("neo_feed")``: options start, end (required), segments, url (required
-    for http), api_key, timeout, retries, pause_seconds, max_parallel, transport,
-    recorded_path."""
+    """``format("neo_feed")``: options start, end, url (required), segments, api_key, timeout,
+    retries, pause_seconds, max_parallel."""
 
     @classmethod
     def name(cls) -> str:
@@ -139,3 +119,32 @@ class FeedDataSource(DataSource):
 
 def register(spark) -> None:
     spark.dataSource.register(FeedDataSource)
+
+
+def recorded_answers(fetches: DataFrame, start: dt.date, end: dt.date, retries: int = RETRIES) -> DataFrame:
+    """What fetching the days [start, end] gave, judged from the recorded fetches.
+
+    One row per day and segment: of the first ``retries`` + 1 fetches, in the order of their
+    times, the first with status 200, else the last. ``attempts`` says which it was. A day
+    without any fetch has 0 attempts and neither status nor body. Rows delivered twice are
+    one fetch.
+
+    The choice is made on keys and times alone; bodies are only picked, not shuffled.
+    """
+    fetches = fetches.where(F.col("run_date").between(F.lit(start), F.lit(end)))
+    each = fetches.groupBy("doc_id", *DOCUMENT_KEY, "fetched_at", "http_status").agg(F.count(F.lit(1)).alias("copies"))
+    in_order = Window.partitionBy(*DOCUMENT_KEY).orderBy("fetched_at", "doc_id")
+    tried = each.withColumn("attempts", F.row_number().over(in_order)).where(F.col("attempts") <= retries + 1)
+    answer = F.struct("attempts", "doc_id")
+    chosen = cut_lineage(
+        tried.groupBy(*DOCUMENT_KEY)
+        .agg(F.coalesce(F.min(F.when(F.col("http_status") == 200, answer)), F.max(answer)).alias("answer"))
+        .select(*DOCUMENT_KEY, "answer.doc_id", "answer.attempts"))
+    columns = [*DOCUMENT_KEY, "fetched_at", "http_status", "request_url", "body", "attempts"]
+    answered = one_copy_each(fetches).join(
+        broadcast_if_small(chosen.select("doc_id", "attempts")), "doc_id").select(*columns)
+    days = chosen.select("segment").distinct().select(
+        F.explode(F.sequence(F.lit(start), F.lit(end))).alias("run_date"), "segment")
+    silent = days.join(chosen, (days["run_date"] == chosen["run_date"]) & days["segment"].eqNullSafe(chosen["segment"]),
+                       "left_anti").withColumn("attempts", F.lit(0))
+    return answered.unionByName(silent, allowMissingColumns=True)

@@ -5,12 +5,14 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 import feed_model as M
 from row_compare import bag, fetch_rows
 from perigee.__main__ import main
 from perigee.jobs.common import observation_store
+from perigee.plans import ingest as ingest_plan
 from perigee.plans import layout
 from perigee.plans.workspace import latest_version, write_version
 from perigee.sources import raw_store, tables
@@ -37,6 +39,31 @@ def test_two_runs_build_one_table_from_nothing(spark, root):
     assert layout.read_table(spark, f"{into}/observations").count() == len(got)
 
 
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_the_run_log_says_what_each_run_did(spark, root, name):
+    folder = f"{root}/{name}"
+    rows = fetch_rows(spark, folder)
+    days = sorted({r["run_date"] for r in rows})
+    # A failing first run creates the table; the last date is run twice.
+    blocked, batch = M.day_batches(rows, set(days))
+    days = [d for d in days if blocked.get(d, True)][:2] + [d for d in days if not blocked.get(d, True)][:3]
+    days.append(days[-1])
+    into = tempfile.mkdtemp(prefix="perigee-test-log-")
+    ingest_plan.load_days(spark, tables.feed_documents(spark, folder), into, days)
+    expected, table = [], []
+    for n, day in enumerate(days):
+        table = M.replay(table, rows, [day])
+        own = [r for r in table if r["observation_date"] == day]
+        outcome = "failed" if blocked.get(day, True) else "loaded" if batch[day] else "empty"
+        counts = (len(own), len({r["neo_id"] for r in own} - {None})) if outcome == "loaded" else (None, None)
+        expected.append((day, "exists" if n else "created", outcome, *counts, len(table)))
+    log = ingest_plan.run_log(spark, into).orderBy("started_at", "run_date").collect()
+    got = [(r.run_date, r.table_action, r.outcome, r.records_loaded, r.unique_neos, r.table_rows) for r in log]
+    assert sorted(got, key=str) == sorted(expected, key=str)
+    got = layout.read_table(spark, f"{into}/observations").collect()
+    assert bag(got, M.VALUE_COLUMNS) == bag(table, M.VALUE_COLUMNS)
+
+
 def test_a_changed_input_gives_new_rows(spark, root):
     folder = tempfile.mkdtemp(prefix="perigee-test-input-")
     day = dt.date(2024, 1, 10)

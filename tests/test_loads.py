@@ -63,7 +63,13 @@ def test_replay_matches_stepwise_model(spark, root, folder):
     checks = ingest.replay(spark, current, store, days)
     got = layout.read_table(spark, store).collect()
     assert values_bag(got) == values_bag(M.replay(stored_rows(spark, path), fetches, days))
-    assert checks.count() == len(days)
+    # Each day's row shows what the table held for it right after that day's run.
+    held, table = {}, stored_rows(spark, path)
+    for day in days:
+        table = M.replay(table, fetches, [day])
+        own = [r for r in table if r["observation_date"] == day]
+        held[day] = (len(own), len({r["neo_id"] for r in own} - {None}))
+    assert {r.execution_date: (r.record_count, r.unique_neos) for r in checks.collect()} == held
 
 
 @pytest.mark.parametrize("folder", FOLDERS)

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
-import tempfile
+import io
+import urllib.error
+import urllib.parse
 
 import pandas as pd
 
@@ -49,30 +51,48 @@ def test_volume_anomalies_match_brute_force(spark, root):
     assert got == brute_force_anomalies(pdf)
 
 
-def test_feed_fetcher_retries_and_masks_key(spark):
-    # Made-up recorded answers: a day that succeeds on the second try, a day that
-    # keeps failing, and a day the service never answered.
-    recorded = pd.DataFrame(
-        [
-            (dt.date(2024, 1, 1), "s", dt.datetime(2024, 1, 1, 1), 503, "busy"),
-            (dt.date(2024, 1, 1), "s", dt.datetime(2024, 1, 1, 2), 200, '{"element_count": 0}'),
-            (dt.date(2024, 1, 2), "s", dt.datetime(2024, 1, 2, 1), 503, "busy"),
-            (dt.date(2024, 1, 2), "s", dt.datetime(2024, 1, 2, 2), 503, "busy"),
-            (dt.date(2024, 1, 2), "s", dt.datetime(2024, 1, 2, 3), 503, "busy"),
-            (dt.date(2024, 1, 2), "s", dt.datetime(2024, 1, 2, 4), 200, "{}"),
-        ],
-        columns=["run_date", "segment", "fetched_at", "http_status", "body"],
-    )
-    path = tempfile.mkdtemp(prefix="perigee-test-fetch-") + "/recorded.parquet"
-    recorded.to_parquet(path)
-    feed_api.register(spark)
-    rows = (
-        spark.read.format("neo_feed")
-        .option("start", "2024-01-01").option("end", "2024-01-03").option("segments", "s")
-        .option("retries", "2").option("transport", "recorded").option("recorded_path", path)
-        .option("api_key", "SECRET-made-up-key")
-        .load().orderBy("run_date").collect()
-    )
-    assert [(r.http_status, r.attempts) for r in rows] == [(200, 2), (503, 3), (404, 3)]
-    assert rows[0].body == '{"element_count": 0}'
-    assert all("SECRET" not in r.request_url and "api_key=***" in r.request_url for r in rows)
+# Made-up answers: a day that succeeds on the second try, one that keeps failing for
+# three tries, and one the service never answered.
+BUSY, GOOD = (503, "busy"), (200, '{"element_count": 0}')
+ANSWERS = {dt.date(2024, 1, 1): [BUSY, GOOD], dt.date(2024, 1, 2): [BUSY, BUSY, BUSY, GOOD], dt.date(2024, 1, 3): []}
+
+
+class Response(io.BytesIO):
+    status = 200
+
+
+def test_fetcher_retries_and_masks_the_key(monkeypatch):
+    waiting = {day.isoformat(): list(answers) for day, answers in ANSWERS.items()}
+
+    def answer(url, timeout):
+        assert timeout == 7
+        queue = waiting[urllib.parse.parse_qs(urllib.parse.urlsplit(url).query)["start_date"][0]]
+        if not queue:
+            raise ConnectionResetError
+        status, body = queue.pop(0)
+        if status != 200:
+            raise urllib.error.HTTPError(url, status, body, None, io.BytesIO(body.encode()))
+        return Response(body.encode())
+
+    monkeypatch.setattr("urllib.request.urlopen", answer)
+    reader = feed_api.FeedReader({
+        "start": "2024-01-01", "end": "2024-01-03", "segments": "s", "url": "https://feed.invalid/v1",
+        "timeout": "7", "pause_seconds": "0", "api_key": "SECRET-made-up-key"})
+    rows = sorted((row for part in reader.partitions() for row in reader.read(part)), key=lambda r: r[0])
+    assert [(status, attempts) for _, _, _, status, _, _, attempts in rows] == [(200, 2), (503, 3), (599, 3)]
+    assert rows[0][5] == GOOD[1]
+    assert all("SECRET" not in row[4] and "api_key=***" in row[4] for row in rows)
+
+
+def test_recorded_fetches_give_the_same_answers(spark):
+    rows = [(10 * day.day + n, day, segment, dt.datetime(2024, 2, 1, n), status, "url", body)
+            for day, answers in ANSWERS.items() for segment in ("s", None) for n, (status, body) in enumerate(answers)]
+    rows = [(i, *row[1:]) for i, row in enumerate(rows)]
+    fetches = spark.createDataFrame(
+        [*rows, *rows[:3]],
+        "doc_id long, run_date date, segment string, fetched_at timestamp, http_status int, request_url string, body string")
+    got = feed_api.recorded_answers(fetches, dt.date(2024, 1, 1), dt.date(2024, 1, 3)).collect()
+    assert sorted((r.run_date.day, r.segment or "", r.http_status, r.body, r.attempts) for r in got) == [
+        (day, segment, *answer) for day, answer in
+        ((1, (200, GOOD[1], 2)), (2, (503, "busy", 3)), (3, (None, None, 0))) for segment in ("", "s")]
+    assert feed_api.recorded_answers(fetches.limit(0), dt.date(2024, 1, 1), dt.date(2024, 1, 3)).count() == 0
