@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from perigee.jobs.common import prepare
-from perigee.operators import runs
+from perigee.operators import failures, runs
 from perigee.sources import tables
 
 
@@ -67,3 +67,9 @@ SELECT c.run_date, c.segment, c.doc_id AS current_doc_id, o.doc_id AS loaded_doc
 FROM cur c LEFT JOIN ok o ON c.run_date = o.run_date AND c.segment = o.segment
 WHERE o.run_date IS NULL OR o.doc_id IS NULL OR o.doc_id <> c.doc_id
 """
+
+
+def failure_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One alert for every series of failed fetches or loads of a run date, with its end."""
+    prepare(spark)
+    return failures.failure_alerts(tables.feed_documents(spark, data_dir), tables.load_runs(spark, data_dir))

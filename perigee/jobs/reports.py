@@ -231,6 +231,38 @@ FROM cleaned GROUP BY neo_id
 """
 
 
+def object_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dated versions of what was known of every object."""
+    prepare(spark)
+    return objects.object_history(tables.observations(spark, data_dir))
+
+
+KNOWN_VALUES = {
+    "name": "name <> ''",
+    **{c: f"NOT isnan({c}) AND {c} <> 0" for c in (
+        "absolute_magnitude_h", "estimated_diameter_min_meters", "estimated_diameter_max_meters")},
+    "is_potentially_hazardous": "true", "is_sentry_object": "true", "nasa_jpl_url": "nasa_jpl_url <> ''",
+}
+
+OBJECT_HISTORY_SQL = f"""
+WITH cleaned AS (
+  SELECT * REPLACE (regexp_replace(name, '{STRIP_PATTERN}', '', 'g') AS name) FROM neo_observations WHERE neo_id IS NOT NULL),
+loads AS (
+  SELECT neo_id, ingestion_timestamp AS valid_from,
+         {", ".join(f"max({c}) FILTER (WHERE {known}) AS {c}" for c, known in KNOWN_VALUES.items())}
+  FROM cleaned GROUP BY ALL),
+records AS (
+  SELECT neo_id, valid_from, {{{", ".join(f"'{c}': last_value({c} IGNORE NULLS) OVER w" for c in KNOWN_VALUES)}}} AS record
+  FROM loads WINDOW w AS (PARTITION BY neo_id ORDER BY valid_from)),
+versions AS (
+  SELECT * FROM records
+  QUALIFY record IS DISTINCT FROM lag(record) OVER (PARTITION BY neo_id ORDER BY valid_from))
+SELECT neo_id, valid_from, lead(valid_from) OVER (PARTITION BY neo_id ORDER BY valid_from) AS valid_to,
+       {", ".join(f"record.{c}" for c in KNOWN_VALUES)}
+FROM versions
+"""
+
+
 def hazard_watchlist_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Objects newly flagged hazardous, or whose flag changed, in every load."""
     prepare(spark)

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from perigee.functions import json_fields as J
+from perigee.plans.workspace import cut_lineage
 from perigee.sources.tables import OBSERVATION_COLUMNS, OBSERVATION_VALUE_COLUMNS
 
 DRIFT_ATTRIBUTES = [
@@ -105,6 +106,47 @@ def object_catalog(obs: DataFrame) -> DataFrame:
     )
 
 
+def object_history(obs: DataFrame) -> DataFrame:
+    """What was known of every object over time: one row per version of its catalogue record.
+
+    The first version begins when the object is first loaded, a new one whenever a load changes a
+    known value. Rows without an id or a load time belong to no version. An object may be loaded
+    very often, so its rows are ordered within one day at a time; only one row per object and day
+    is ordered over all days, to carry known values and ends of versions across them.
+
+    Columns: neo_id, valid_from, valid_to (NULL for the current version) and the known attributes.
+    """
+    known = known_attributes()
+    key = ["neo_id", "load_date"]
+    days = Window.partitionBy("neo_id").orderBy("load_date")
+    earlier_days = days.rowsBetween(Window.unboundedPreceding, -1)
+    within_day = Window.partitionBy(*key).orderBy("valid_from")
+
+    loads = (
+        obs.where(F.col("neo_id").isNotNull() & F.col("ingestion_timestamp").isNotNull())
+        .groupBy("neo_id", F.to_date("ingestion_timestamp").alias("load_date"), F.col("ingestion_timestamp").alias("valid_from"))
+        .agg(*[F.max(value).alias(name) for name, value in known.items()])
+    )
+    at_end_of_day = loads.groupBy(*key).agg(
+        *[F.max_by(name, F.when(F.col(name).isNotNull(), F.col("valid_from"))).alias(name) for name in known])
+    at_start_of_day = at_end_of_day.select(
+        *key, F.lag(F.lit(True), 1, False).over(days).alias("seen"),
+        F.struct(*[F.last(name, ignorenulls=True).over(earlier_days).alias(name) for name in known]).alias("before"))
+
+    record = F.struct(*[F.coalesce(F.last(name, ignorenulls=True).over(within_day), F.col(f"before.{name}")).alias(name)
+                        for name in known])
+    records = loads.join(at_start_of_day, key).select(*key, "valid_from", "seen", "before", record.alias("record"))
+    previous = F.coalesce(F.lag("record").over(within_day), F.when(F.col("seen"), F.col("before")))
+    versions = cut_lineage(
+        records.withColumn("previous", previous).where(~F.col("record").eqNullSafe(F.col("previous")))
+        .select(*key, "valid_from", "record"))
+
+    next_day = versions.groupBy(*key).agg(F.min("valid_from").alias("first")).select(
+        *key, F.lead("first").over(days).alias("next_first"))
+    valid_to = F.coalesce(F.lead("valid_from").over(within_day), F.col("next_first"))
+    return versions.join(next_day, key).select("neo_id", "valid_from", valid_to.alias("valid_to"), "record.*")
+
+
 def known_attributes() -> dict[str, Column]:
     """The attributes of an object, NULL where a row does not know them."""
     def number(name: str) -> Column:

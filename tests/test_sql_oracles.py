@@ -24,6 +24,7 @@ PAIRS = {
     "object_profile": (reports.object_profile_job, reports.OBJECT_PROFILE_SQL),
     "attribute_drift": (reports.attribute_drift_job, reports.ATTRIBUTE_DRIFT_SQL),
     "object_catalog": (reports.object_catalog_job, reports.OBJECT_CATALOG_SQL),
+    "object_history": (reports.object_history_job, reports.OBJECT_HISTORY_SQL),
     "hazard_watchlist": (reports.hazard_watchlist_job, reports.HAZARD_WATCHLIST_SQL),
     "closest_approaches_weekly": (reports.closest_approaches_weekly_job, reports.CLOSEST_APPROACHES_WEEKLY_SQL),
     "late_loads": (reports.late_loads_job, reports.LATE_LOADS_SQL),
