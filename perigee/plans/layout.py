@@ -66,21 +66,21 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     ])
 
 
-def write_tasks(spark: SparkSession) -> int:
-    """Tasks for a partitioned write: the session's shuffle partitions.
+def write_tasks(spark: SparkSession, rows: int = 0, rows_per_task: int = MAX_ROWS_PER_FILE) -> int:
+    """Tasks for a partitioned write: enough that none sorts more than about one full file.
 
-    The count is given explicitly so that adaptive execution does not merge a
-    small shuffle into one task, which would then create every day's file in
-    turn.
+    At least the session's shuffle partitions. The count is given explicitly so that
+    adaptive execution does not merge a small shuffle into one task, which would then
+    create every day's file in turn.
     """
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-rows // rows_per_task))
 
 
 def clustered(df: DataFrame) -> DataFrame:
     """Rows range-partitioned and sorted by date, then the cluster columns."""
     order = [PARTITION_COLUMN, *CLUSTER_COLUMNS]
     tie_breakers = [c for c in ("neo_id", "epoch_close_approach") if c in df.columns]
-    return df.repartitionByRange(write_tasks(df.sparkSession), *order, *tie_breakers).sortWithinPartitions(
+    return df.repartitionByRange(write_tasks(df.sparkSession, df.count()), *order, *tie_breakers).sortWithinPartitions(
         *order, *tie_breakers
     )
 

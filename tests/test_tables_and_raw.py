@@ -71,6 +71,12 @@ def test_clustered_write_orders_rows_within_each_day(spark, root):
         assert keys == sorted(keys), folder
 
 
+def test_write_tasks_follow_the_rows(spark):
+    least = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert layout.write_tasks(spark) == layout.write_tasks(spark, 100, 1000) == least
+    assert layout.write_tasks(spark, 1000 * least + 1, 1000) == least + 1
+
+
 def test_bounded_scan_needs_both_bounds_and_prunes(spark, root):
     obs = tables.observations(spark, f"{root}/sf0.001")
     path = tempfile.mkdtemp(prefix="perigee-test-bounded-")
