@@ -1,14 +1,15 @@
-"""Exact best inner products by reading sorted lists, without random access.
+"""Exact best inner products by reading sorted lists, without reading them to the end.
 
-Every dimension of a shard has its vectors sorted by that component. A query reads all
-lists in step, from the end that adds most to its score. What has been read of a
-vector gives bounds on its score: unread components add at most the last value read
-in their list, and at least the value at its far end. Reading stops when no vector
-outside the best can qualify any more; the scores of those left are then completed.
+Every dimension of a shard has its vectors sorted by that component. The lists are read from both
+ends to the same depth. What has not been read of a vector adds at most the last value read, from
+the end that adds most to a query's score: with the components read, this bounds the score. The
+vectors with the highest bounds are scored first; only those whose bound reaches the
+``k``-th best score so far can still qualify, and their scores are completed.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,8 +21,9 @@ from perigee.llm.vector_shards import SHARD_VECTORS, search_shards, usable
 SCALE = 1024
 #: Whole numbers below this, and sums that stay below it, are exact in doubles.
 EXACT = 2.0**53
-#: Percent of the lists read when bounds are compared.
-DEPTHS = (40, 60, 75, 88, 100)
+#: Share of every list that is read from each end.
+READ = 0.7
+BATCH, SLOTS = 128, 512
 
 
 def sort_lists(vectors: np.ndarray) -> bytes:
@@ -29,34 +31,16 @@ def sort_lists(vectors: np.ndarray) -> bytes:
     return np.argsort(vectors, axis=0, kind="stable").T.astype("<i4").tobytes()
 
 
-def read_lists(query: np.ndarray, vectors: np.ndarray, lists: np.ndarray, values: np.ndarray, ranks: np.ndarray,
-               k: int) -> tuple[np.ndarray, np.ndarray]:
-    """All rows that can be among the ``k`` best, and their exact scores.
-
-    Where products are too large for doubles, bounds are widened by what rounding can
-    change, and the scores of the rows left are summed in whole numbers of any size.
-    """
-    n = len(vectors)
-    with np.errstate(over="ignore"):
-        largest = np.abs(query) @ np.abs(values[:, [0, -1]]).max(axis=1)
-    if not np.isfinite(largest * EXACT):
-        return _whole_scores(query, vectors, np.arange(n), k)
-    slack = 0.0 if largest < EXACT else largest * len(query) * 8 / EXACT
-    falls = query > 0
-    far_end = query * np.where(falls, values[:, 0], values[:, -1])
-    known, alive, depth = np.zeros(n), np.arange(n), 0
-    for end in sorted({-(-n * part // 100) for part in DEPTHS}):
-        for side, part in ((falls, slice(n - end, n - depth)), (~falls, slice(depth, end))):
-            known += np.bincount(lists[side, part].ravel(), (values[side, part] * query[side, None]).ravel(), n)
-        depth = end
-        last = query * np.where(falls, values[:, n - depth], values[:, depth - 1])
-        unread = np.where(falls, ranks[alive] < n - depth, ranks[alive] >= depth).astype(float)
-        lower, upper = known[alive] + (unread @ np.stack([far_end, last], axis=1)).T
-        if len(alive) > k:
-            alive = alive[upper + slack >= np.partition(lower, -k)[-k] - slack]
-        if len(alive) <= k:
-            break
-    return _whole_scores(query, vectors, alive, k) if slack else (alive, (vectors[alive] @ query).astype(np.int64))
+def read_lists(vectors: np.ndarray, index: bytes) -> np.ndarray:
+    """What each component adds at most for positive factors, then (as many columns) for negative ones."""
+    n, length = vectors.shape
+    lists, depth, along = np.frombuffer(index, "<i4").reshape(length, n), math.ceil(n * READ), np.arange(length)[:, None]
+    bounds = []
+    for read, last in ((lists[:, n - depth:], lists[:, n - depth]), (lists[:, :depth], lists[:, depth - 1])):
+        side = np.repeat(vectors[last, along[:, 0]][None], n, axis=0)
+        side[read, along] = vectors[read, along]
+        bounds.append(side)
+    return np.concatenate(bounds, axis=1)
 
 
 def _whole_scores(query: np.ndarray, vectors: np.ndarray, rows: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -71,15 +55,59 @@ def _whole_scores(query: np.ndarray, vectors: np.ndarray, rows: np.ndarray, k: i
     return rows, scores.astype(np.int64)
 
 
-def _search(queries: np.ndarray, vectors: np.ndarray, index: bytes, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    lists = np.frombuffer(index, "<i4").reshape(vectors.shape[1], len(vectors)).astype(np.int64)
-    along = np.arange(len(lists))[:, None]
-    ranks = np.empty(vectors.shape, np.int32)
-    ranks[lists, along] = np.arange(len(vectors))
-    values = vectors[lists, along]
-    for query in queries:
-        found, scores = read_lists(query, vectors, lists, values, ranks, k)
-        yield found, scores
+def _load(vectors: np.ndarray, index: bytes) -> tuple[np.ndarray, np.ndarray]:
+    bounds, largest = read_lists(vectors, index), np.abs(vectors).max(axis=0)
+    with np.errstate(over="ignore"):
+        return bounds.astype(np.float32), largest
+
+
+def _search(queries: np.ndarray, vectors: np.ndarray, index: tuple, k: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """All rows that can be among the ``k`` best of each query, and their exact scores."""
+    bounds, largest = index
+    with np.errstate(over="ignore"):
+        reach = np.abs(queries) @ largest
+    # Products too large for doubles are summed in whole numbers of any size.
+    for i in np.flatnonzero(~(reach < EXACT)):
+        rows, scores = _large_scores(queries[i], vectors, reach[i], k)
+        yield np.full(len(rows), i), rows, scores
+    small = np.flatnonzero(reach < EXACT)
+    for at in np.split(small, range(BATCH, len(small), BATCH)):
+        if len(at):
+            rows, found, scores = _within_bounds(queries[at], vectors, bounds, reach[at], k)
+            yield at[rows], found, scores
+
+
+def _within_bounds(queries: np.ndarray, vectors: np.ndarray, bounds: np.ndarray, reach: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+    n, width = len(vectors), min(len(vectors), SLOTS)
+    upper = np.full((len(queries), -(-n // width) * width), -np.inf, np.float32)
+    np.matmul(np.concatenate([np.maximum(queries, 0), np.minimum(queries, 0)], axis=1).astype(np.float32), bounds.T, out=upper[:, :n])
+    least = np.full(len(queries), -np.inf)
+    if width > k:
+        # The k-th best of some promising rows, one from each slot, is a score that the k best all reach.
+        slots = upper.reshape(len(queries), -1, width)
+        first = np.argpartition(-slots.max(axis=1), min(4 * k, width) - 1, axis=1)[:, :4 * k]
+        rows = np.take_along_axis(slots, first[:, None], axis=2).argmax(axis=1) * width + first
+        least = np.partition(np.einsum("qcd,qd->qc", vectors[rows], queries), -k, axis=1)[:, -k]
+    # Bounds are single-precision sums: widened by what rounding can change.
+    slack = reach * (2 * vectors.shape[1] + 4) * 2.0**-23
+    able = upper[:, :n] >= (least - slack).astype(np.float32)[:, None] - slack.astype(np.float32)[:, None]
+    out = []
+    for q, query in enumerate(queries):
+        rows = np.flatnonzero(able[q])
+        scores = vectors[rows] @ query if len(rows) < n // 4 else (vectors @ query)[rows]
+        if len(rows) > k:
+            best = scores >= np.partition(scores, -k)[-k]
+            rows, scores = rows[best], scores[best]
+        out.append((np.full(len(rows), q), rows, scores.astype(np.int64)))
+    return tuple(np.concatenate(x) for x in zip(*out))
+
+
+def _large_scores(query: np.ndarray, vectors: np.ndarray, reach: float, k: int) -> tuple[np.ndarray, np.ndarray]:
+    rows = np.arange(len(vectors))
+    if np.isfinite(reach * EXACT) and len(rows) > k:
+        scores, slack = vectors @ query, reach * len(query) * 8 / EXACT
+        rows = rows[scores + slack >= np.partition(scores, -k)[-k] - slack]
+    return _whole_scores(query, vectors, rows, k)
 
 
 def best_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "vec_id",
@@ -97,7 +125,7 @@ def best_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 10, id_
         return (df.select(F.col(id_col).alias("id"), F.col(vector_col).cast("array<double>").alias("vector"))
                 .where(usable(F.col("vector"))).withColumn("vector", scaled))
 
-    return search_shards(whole(vectors), whole(queries), k, "<f8", sort_lists, _search, "long", shard_vectors)
+    return search_shards(whole(vectors), whole(queries), k, sort_lists, _load, _search, "long", shard_vectors)
 
 
 def best_scored_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
