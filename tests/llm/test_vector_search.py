@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from perigee.llm.sorted_lists import best_inner_products, best_scored_embeddings
-from perigee.llm.vector_graph import nearest_by_cosine, nearest_embeddings
+from perigee.llm.vector_graph import _load, _search, _unit, build_graph, nearest_by_cosine, nearest_embeddings
 
 SCHEMA = "vec_id long, embedding array<float>, score string"
 
@@ -80,3 +80,21 @@ def test_large_components_are_scored_exactly(spark):
     assert got == [(1, 3, 2**62 + 3), (2, 4, 2**62 + 2), (3, 2, 2**62 + 1), (4, 1, 5000 * 1024 * 1024 + 1024)]
     with pytest.raises(Exception, match="does not fit"):  # the fifth is -2**80
         best_inner_products(table, one, 5).collect()
+
+
+@pytest.mark.parametrize("search", [nearest_by_cosine, best_inner_products])
+def test_neither_queries_nor_shards_are_gathered_on_one_machine(spark, search):
+    table = spark.createDataFrame([(i, [float(i), 1.0], "x") for i in range(20)], SCHEMA)
+    assert "Broadcast" not in search(table, table, 2)._jdf.queryExecution().toString()
+
+
+def test_a_graph_of_many_vectors_finds_the_nearest_in_few_steps():
+    vectors = np.random.default_rng(3).normal(size=(9000, 32))
+    unit = _unit(vectors)
+    index = _load(vectors, build_graph(unit).astype("<i4").tobytes())
+    hits = 0
+    for query, found, scores in _search(vectors[:300], vectors, index, 6):
+        for q in np.unique(query):
+            mine = found[query == q][np.argsort(-scores[query == q])][:6]
+            hits += len({*mine} & {*np.argsort(-(unit @ unit[q]))[:6]})
+    assert hits / 1800 > 0.95
