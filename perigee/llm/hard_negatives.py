@@ -6,9 +6,9 @@ Candidates are kept as bit planes: the byte for eight dimensions at one binary d
 the index of the subset that has this digit set. Adding up the looked-up sums and
 doubling from digit to digit gives the full score, exactly.
 
-Candidates lie in shards of limited size, anchors in blocks, and every block meets every shard
-(once for rows of the anchors' labels, once for the others), so no label or anchor is ever
-gathered in one task. Only each shard's best rows go on.
+Candidates lie in shards of limited size, anchors in blocks, and every block is sent to every shard
+(once for rows of the anchors' labels, once for the others), so no label, no anchors and no
+candidates are ever gathered in one place. Only each shard's best rows go on.
 """
 
 from __future__ import annotations
@@ -20,11 +20,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from perigee.llm.vector_shards import usable
+from perigee.llm.vector_shards import each_block, shard_count, usable
 from perigee.plans.workspace import cut_lineage
 
 SCALE = 256
-SHARD_ROWS, BLOCK_ANCHORS = 8192, 256
+SHARD_ROWS, BLOCK_ANCHORS = 32768, 256
+#: Candidates scored at a time, so that their sums stay in the processor's cache.
+STEP_ROWS = 256
 GROUP = 8
 PACKED = "shard long, ids binary, labels binary, planes binary, digits int"
 ROW = "id long, label long, vector array<double>"
@@ -56,15 +58,19 @@ def subset_sums(anchors: np.ndarray) -> np.ndarray:
 
 def table_scores(sums: np.ndarray, planes: np.ndarray) -> np.ndarray:
     """Inner product of every candidate (rows) with every anchor (columns), by lookups, shifts and additions."""
-    total = np.zeros((planes.shape[2], sums.shape[2]), sums.dtype)
-    for place, plane in enumerate(planes):
-        total += total
-        for table, subset in zip(sums, plane):
-            if place:
-                total += table[subset]
-            else:  # the sign digit of two's complement
-                total -= table[subset]
-    return total
+    scores = np.zeros((planes.shape[2], sums.shape[2]), sums.dtype)
+    for low in range(0, len(scores), STEP_ROWS):
+        total = scores[low:low + STEP_ROWS]
+        looked_up = np.empty_like(total)
+        for place, plane in enumerate(planes[:, :, low:low + STEP_ROWS]):
+            total += total
+            for table, subset in zip(sums, plane):
+                np.take(table, subset, axis=0, out=looked_up, mode="clip")
+                if place:
+                    total += looked_up
+                else:  # the sign digit of two's complement
+                    total -= looked_up
+    return scores
 
 
 def _tables(anchors: np.ndarray, digits: int) -> np.ndarray:
@@ -118,40 +124,38 @@ def _positives(shard: _Shard, anchors: list[dict], k: int) -> Iterator[tuple]:
         chosen = anchors[np.searchsorted(labels, label):np.searchsorted(labels, label, "right")]
         sums = _tables(whole_numbers(np.array([a["vector"] for a in chosen])), shard.digits)
         scores, ids = table_scores(sums, shard.planes[:, :, low:high]), shard.ids[low:high]
-        for anchor, column in zip(chosen, scores.T):
+        for anchor, column in zip(chosen, np.ascontiguousarray(scores.T)):
             yield from ((anchor["id"], ids[at], _long(column[at])) for at in _best(column, ids, k + 1) if ids[at] != anchor["id"])
 
 
 def _negatives(shard: _Shard, anchors: list[dict], k: int, lowest: int, highest: int) -> Iterator[tuple]:
     """The best rows of other labels within the score limits that each positive sets."""
     sums = _tables(whole_numbers(np.array([a["vector"] for a in anchors])), shard.digits)
-    for anchor, column in zip(anchors, table_scores(sums, shard.planes).T):
+    for anchor, column in zip(anchors, np.ascontiguousarray(table_scores(sums, shard.planes).T)):
+        limits = [(p, -(-lowest * p["score"] // 100), highest * p["score"] // 100) for p in anchor["positives"]]
+        # Most rows score below every limit; the rest is looked at for each positive.
+        near = np.flatnonzero(column >= min(least for _, least, _ in limits))
         low, high = shard.span(anchor["label"])
-        other = np.ones(len(column), bool)
-        other[low:high] = False
-        for positive in anchor["positives"]:
-            least, most = -(-lowest * positive["score"] // 100), highest * positive["score"] // 100
-            fits = np.flatnonzero(other & (column >= least) & (column <= most)) if least <= most else other[:0]
-            for at in _best(column[fits], shard.ids[fits], k):
-                yield anchor["id"], positive["id"], shard.ids[fits[at]], positive["score"], _long(column[fits[at]])
+        near = near[(near < low) | (near >= high)]
+        scores, ids = column[near], shard.ids[near]
+        for positive, least, most in limits:
+            fits = np.flatnonzero((scores >= least) & (scores <= most))
+            for at in fits[_best(scores[fits], ids[fits], k)]:
+                yield anchor["id"], positive["id"], ids[at], positive["score"], _long(scores[at])
 
 
-def _each_block(anchors: DataFrame, packed: DataFrame, shards: int, answer: Callable, schema: str) -> DataFrame:
+def _answered(anchors: DataFrame, packed: DataFrame, shards: int, answer: Callable, schema: str) -> DataFrame:
     """``answer(shard, anchors)`` for every block of anchors and every shard."""
     blocks = max(1, -(-anchors.count() // BLOCK_ANCHORS))
     asked = (anchors.groupBy(F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block"))
-             .agg(F.collect_list(F.struct(*anchors.columns)).alias("anchors"))
-             .select("anchors", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long"))).alias("shard")))
+             .agg(F.collect_list(F.struct(*anchors.columns)).alias("anchors")).select("anchors"))
     names = [part.split()[0] for part in schema.split(", ")]
 
-    def answered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(batch.num_rows):
-                row = {name: batch.column(name)[i].as_py() for name in batch.schema.names}
-                columns = list(zip(*answer(_Shard(row), row["anchors"]))) or [[] for _ in names]
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names)
+    def answered(shard: _Shard, block: dict) -> Iterator[pa.RecordBatch]:
+        columns = list(zip(*answer(shard, block["anchors"]))) or [[] for _ in names]
+        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names)
 
-    return asked.join(packed, "shard").mapInArrow(answered, schema)
+    return each_block(asked, packed, shards, _Shard, answered, schema)
 
 
 def mine_hard_negatives(vectors: DataFrame, anchors: DataFrame, positives: int = 5, negatives: int = 3,
@@ -176,18 +180,19 @@ def mine_hard_negatives(vectors: DataFrame, anchors: DataFrame, positives: int =
                 .groupBy("id").agg(F.min(F.struct("label", "vector")).alias("row")).select("id", "row.label", "row.vector"))
 
     rows, asked = cut_lineage(clean(vectors)), cut_lineage(clean(anchors))
-    shards = max(1, -(-rows.count() // SHARD_ROWS))
+    shards = shard_count(vectors.sparkSession, rows.count(), SHARD_ROWS)
     packed = cut_lineage(rows.groupBy(F.pmod(F.xxhash64("id"), F.lit(shards)).alias("shard")).applyInArrow(_packed, PACKED))
 
     def ranked(found: DataFrame, by: list[str], score: str, tie: str, k: int) -> DataFrame:
         best = Window.partitionBy(*by).orderBy(F.desc(score), tie)
         return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
 
-    near = _each_block(asked, packed, shards, lambda shard, block: _positives(shard, block, positives),
+    near = _answered(asked, packed, shards, lambda shard, block: _positives(shard, block, positives),
                        "anchor_id long, positive_id long, score long")
     chosen = (ranked(near, ["anchor_id"], "score", "positive_id", positives).groupBy(F.col("anchor_id").alias("id"))
               .agg(F.collect_list(F.struct(F.col("positive_id").alias("id"), "score")).alias("positives")))
-    hard = _each_block(cut_lineage(asked.join(chosen, "id")), packed, shards,
+    # Both sides grow with the anchors: neither is sent to every machine.
+    hard = _answered(cut_lineage(asked.join(chosen.hint("merge"), "id")), packed, shards,
                        lambda shard, block: _negatives(shard, block, negatives, lowest, highest),
                        "anchor_id long, positive_id long, negative_id long, positive_score long, negative_score long")
     return ranked(hard, ["anchor_id", "positive_id"], "negative_score", "negative_id", negatives).select(

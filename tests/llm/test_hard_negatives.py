@@ -67,3 +67,8 @@ def test_odd_rows(spark, large):
 
 def test_empty_table(spark):
     assert mined(spark, [], [1]) == []
+
+
+def test_neither_anchors_nor_candidates_are_gathered_on_one_machine(spark):
+    table = spark.createDataFrame([(i, i % 3, [float(i), 1.0], "x") for i in range(20)], SCHEMA)
+    assert "Broadcast" not in mine_hard_negatives(table, table)._jdf.queryExecution().toString()
