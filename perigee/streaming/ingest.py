@@ -268,8 +268,8 @@ def run_incremental_ingest(spark: SparkSession, stream: DataFrame, starting_tabl
 class CensusUpdate:
     """``foreachBatch`` handler: replace the census rows of re-fetched documents.
 
-    The census table is partitioned by (run_date, segment), so a newer fetch
-    overwrites exactly its document's rows. Documents that do not parse keep
+    The census table is partitioned by run date. A newer fetch rewrites its run date: the
+    new document's rows and those of the date's other documents. Documents that do not parse keep
     a marker row (``parses`` false) so that they still replace older rows.
     """
 
@@ -285,7 +285,8 @@ class CensusUpdate:
         stored = spark.read.schema(CENSUS_SCHEMA).parquet(self.table).select(*D.DOCUMENT_KEY, "doc_id", "fetched_at").distinct() \
             if path_exists(spark, self.table) else None
         winners = cut_lineage(newer_than_stored(batch, stored))
-        if not winners.take(1):
+        days = sorted(_dates(winners, "run_date"))
+        if not days:
             return
         parsed = D.with_parsed(winners)
         rows = census.census_of(parsed).join(
@@ -300,8 +301,15 @@ class CensusUpdate:
             F.lit(None).cast("bigint").alias("n_objects"),
             "doc_id", "fetched_at", F.lit(False).alias("parses"),
         )
-        (rows.unionByName(markers).repartition(*D.DOCUMENT_KEY).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(*D.DOCUMENT_KEY).parquet(self.table))
+        # Materialised, as a write by range reads its rows twice and would parse every document again.
+        rows = cut_lineage(rows.unionByName(markers))
+        if stored is not None:
+            old = spark.read.schema(CENSUS_SCHEMA).parquet(self.table).where(F.col("run_date").isin(days))
+            kept = old.join(broadcast_if_small(winners.select(*D.DOCUMENT_KEY)), D.DOCUMENT_KEY, "left_anti")
+            rows = rows.unionByName(cut_lineage(kept))
+        # By range, so that a run date is written by few tasks and a large one by several.
+        (rows.repartitionByRange(layout.write_tasks(spark), *D.DOCUMENT_KEY).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("run_date").parquet(self.table))
 
 
 def read_census(spark: SparkSession, root: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import tempfile
 
 from pyspark.sql import functions as F
@@ -75,3 +76,19 @@ def test_streaming_census_matches_batch_census(spark, root):
     ingest.run_streaming_census(spark, stream, root=f"{work}/census")
     got = ingest.read_census(spark, out).collect()
     assert bag(got) == bag(census.feed_census(tables.feed_documents(spark, folder)).collect())
+
+
+def test_census_of_many_documents_is_kept_in_few_files(spark):
+    # Made-up fetches of one run date; the second batch fetches one document again.
+    def batch(segments, minute, dates):
+        body = '{"element_count": 0, "near_earth_objects": {%s}}' % ", ".join(f'"{d}": []' for d in dates)
+        rows = [(100 * minute + i, dt.date(2024, 1, 1), f"s{i}", dt.datetime(2024, 1, 1, 0, minute), 200, "u", body) for i in segments]
+        return spark.createDataFrame(rows, ingest.FETCH_SCHEMA)
+
+    root = tempfile.mkdtemp(prefix="perigee-test-census-")
+    update = ingest.CensusUpdate(root)
+    update(batch(range(60), 1, ["2024-01-01"]), 0)
+    update(batch([7], 2, ["2024-01-01", "2024-01-02"]), 1)
+    assert len(glob.glob(f"{root}/census/**/*.parquet", recursive=True)) <= 4
+    got = sorted((r.segment, r.date_key) for r in ingest.read_census(spark, root).collect())
+    assert got == sorted([(f"s{i}", "2024-01-01") for i in range(60)] + [("s7", "2024-01-02")])
