@@ -1,22 +1,21 @@
 """The raw landing store: each current feed response kept as received.
 
-Layout: ``<root>/run_date=YYYY-MM-DD/segment=<segment>/part-*.txt``, one file
-holding one response body, plus ``<root>/_manifest`` (Parquet) recording the
-doc_id and fetch time stored for every (run_date, segment).
-
-Landing compares the current documents with the manifest and writes only the
-(run_date, segment) pairs whose document changed, by dynamic partition
-overwrite, so other days' files are never rewritten. Reading takes the run
-date and segment from the folder names, never from the body, and a run-date
-range prunes the folders read.
-
-Spark's text writer ends each record with a newline, and a whole-file read
-returns the file as one value, so reading drops exactly that final newline.
+Layout: ``<root>/run_date=YYYY-MM-DD/part-*.txt``, plus ``<root>/_manifest`` (Parquet)
+recording the doc_id and fetch time stored for every (run_date, segment). A file holds
+many responses, so the number of files follows the amount of text and not the number of
+documents. Each response is a line with its segment (URL-encoded), the text as received, and
+the record separator U+001E. That character cannot occur in JSON; where another
+text has it, it is escaped.
+
+Landing compares the current documents with the manifest and writes only the run
+dates with a changed document, by dynamic partition overwrite, so other days' files
+are never rewritten. Reading takes the run date from the folder name and the segment from
+the line before the text, never from the body, and a run-date range prunes the folders read.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perigee.plans.sizing import broadcast_if_small
@@ -24,7 +23,14 @@ from perigee.plans.workspace import cut_lineage, latest_version, write_version
 
 MANIFEST = "_manifest"
 KEY = ["run_date", "segment"]
-RAW_SCHEMA = "value STRING, run_date DATE, segment STRING"
+RAW_SCHEMA = "value STRING, run_date DATE"
+SEPARATOR, ESCAPE = "\x1e", "\x1b"
+
+
+def _record() -> Column:
+    """A response as it is stored."""
+    escaped = F.replace(F.replace("body", F.lit(ESCAPE), F.lit(ESCAPE + "0")), F.lit(SEPARATOR), F.lit(ESCAPE + "1"))
+    return F.concat(F.url_encode("segment"), F.lit("\n"), escaped)
 
 
 def read_manifest(spark: SparkSession, root: str) -> DataFrame | None:
@@ -51,13 +57,19 @@ def land(current: DataFrame, root: str) -> int:
     n = changed.count()
     if n == 0:
         return 0
-    bodies = current.join(broadcast_if_small(changed.select("doc_id")), "doc_id", "left_semi")
-    # Each (run_date, segment) has one current document, so every task writes
-    # whole files for its own documents: no shuffle of bodies is needed.
-    (bodies.select("body", *KEY)
+    bodies = current.join(broadcast_if_small(changed.select("doc_id")), "doc_id", "left_semi").select(*KEY, "body")
+    if stored is not None:
+        # The other documents of a changed run date are written again with it.
+        days = [r[0] for r in changed.select("run_date").distinct().collect()]
+        kept = read_raw(spark, root).where(F.col("run_date").isin(days))
+        bodies = bodies.unionByName(cut_lineage(kept.join(broadcast_if_small(changed.select(*KEY)), KEY, "left_anti")))
+    # By range, so that a run date is written by few tasks and a large one by several.
+    (bodies.repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), *KEY)
+     .select(_record().alias("value"), "run_date")
      .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*KEY)
+     .option("lineSep", SEPARATOR)
+     .partitionBy("run_date")
      .text(root))
     manifest = changed if stored is None else stored.join(changed.select(*KEY), KEY, "left_anti").unionByName(
         changed.select(*stored.columns)
@@ -68,13 +80,15 @@ def land(current: DataFrame, root: str) -> int:
 
 def read_raw(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
     """(run_date, segment, body) of landed documents, optionally for [start, end] only."""
-    df = spark.read.schema(RAW_SCHEMA).text(root, wholetext=True)
+    df = spark.read.schema(RAW_SCHEMA).option("lineSep", SEPARATOR).text(root)
     if start is not None:
         df = df.where(F.col("run_date") >= F.lit(start))
     if end is not None:
         df = df.where(F.col("run_date") <= F.lit(end))
-    body = F.expr("substring(value, 1, length(value) - 1)")
-    return df.select("run_date", "segment", body.alias("body"))
+    head = F.instr("value", "\n")
+    body = F.replace(F.replace(F.substring("value", head + 1, F.length("value")), F.lit(ESCAPE + "1"), F.lit(SEPARATOR)),
+                     F.lit(ESCAPE + "0"), F.lit(ESCAPE))
+    return df.select("run_date", F.url_decode(F.substring("value", F.lit(1), head - 1)).alias("segment"), body.alias("body"))
 
 
 def landed_documents(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:

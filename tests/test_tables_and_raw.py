@@ -38,17 +38,19 @@ def test_raw_round_trip_keeps_bytes(spark):
     assert raw_store.land(D.current_documents(fetches), root) == 4
     got = {(r.run_date, r.segment): r.body for r in raw_store.read_raw(spark, root).collect()}
     assert got == bodies
-    assert os.path.isdir(f"{root}/run_date=2024-01-01/segment=a")
+    folders = {os.path.relpath(os.path.dirname(p), root) for p in glob.glob(f"{root}/**/*.txt", recursive=True)}
+    assert folders == {"run_date=2024-01-01", "run_date=2024-01-02"}
     # Only day 2 is read for a day-2 range.
     assert {r.run_date for r in raw_store.read_raw(spark, root, d2, d2).collect()} == {d2}
 
     # A newer fetch replaces one document and leaves the other files alone.
-    before = {p: os.path.getmtime(p) for p in glob.glob(f"{root}/run_date=2024-01-02/*/*.txt")}
+    before = {p: os.path.getmtime(p) for p in glob.glob(f"{root}/run_date=2024-01-02/*.txt")}
+    assert before
     newer = spark.createDataFrame([fetch(7, d1, "a", 58, 200, "{}")], FETCH_DDL)
     assert raw_store.land(D.current_documents(fetches.unionByName(newer)), root) == 1
     got = {(r.run_date, r.segment): r.body for r in raw_store.read_raw(spark, root).collect()}
     assert got[(d1, "a")] == "{}" and got[(d2, "a")] == bodies[(d2, "a")]
-    after = {p: os.path.getmtime(p) for p in glob.glob(f"{root}/run_date=2024-01-02/*/*.txt")}
+    after = {p: os.path.getmtime(p) for p in glob.glob(f"{root}/run_date=2024-01-02/*.txt")}
     assert before == after
     # Landing the same documents again writes nothing.
     assert raw_store.land(D.current_documents(fetches.unionByName(newer)), root) == 0
@@ -56,6 +58,17 @@ def test_raw_round_trip_keeps_bytes(spark):
     assert raw_store.land(D.current_documents(fetches), root) == 0
 
 
+def test_many_documents_of_a_day_share_files(spark):
+    day = dt.date(2024, 1, 1)
+    # Made-up responses; some hold the characters that the store itself uses.
+    bodies = {f"s/{i} =%": f"{i}\n\x1e\x1b1\x1b" * (i % 4) for i in range(60)}
+    fetches = spark.createDataFrame([fetch(i, day, s, 1, 200, b) for i, (s, b) in enumerate(bodies.items())], FETCH_DDL)
+    root = tempfile.mkdtemp(prefix="perigee-test-raw-")
+    assert raw_store.land(D.current_documents(fetches), root) == 60
+    assert len(glob.glob(f"{root}/run_date=*/**/*.txt", recursive=True)) <= 4
+    assert {r.segment: r.body for r in raw_store.read_raw(spark, root).collect()} == bodies
+
+
 def test_clustered_write_orders_rows_within_each_day(spark, root):
     obs = tables.observations(spark, f"{root}/sf0.01")
     path = tempfile.mkdtemp(prefix="perigee-test-layout-")
