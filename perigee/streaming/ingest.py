@@ -30,6 +30,7 @@ current at that point.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,7 +41,15 @@ from perigee.operators import census, checks, documents as D, summary as S
 from perigee.plans import layout, refresh
 from perigee.plans.load import empty_partition, parse_once, stored_rows_on
 from perigee.plans.sizing import broadcast_if_small, rows_not_in
-from perigee.plans.workspace import cut_lineage, latest_version, path_exists, shared_root, write_version
+from perigee.plans.workspace import (
+    copy_folder,
+    cut_lineage,
+    is_local_path,
+    latest_version,
+    path_exists,
+    shared_root,
+    write_version,
+)
 from perigee.sources import raw_store
 from perigee.sources.tables import OBSERVATION_COLUMNS, OBSERVATION_VALUE_COLUMNS, PARTITION_COLUMN
 
@@ -100,7 +109,13 @@ def prepare_ingest(spark: SparkSession, folders: IngestFolders, starting_table:
         return
     layout.clustered_write(starting_table.select(*OBSERVATION_COLUMNS), folders.table)
     refresh.build_summary(spark, folders.table, folders.summary)
-    layout.clustered_write(starting_table.select(*OBSERVATION_COLUMNS), folders.base)
+    if is_local_path(spark, folders.root) and not path_exists(spark, folders.base):
+        # The files just written, moved in when all are there.
+        copy = f"{folders.base}-{uuid.uuid4().hex[:12]}"
+        copy_folder(spark, folders.table, copy)
+        layout.move_folder(spark, copy, folders.base)
+    else:
+        layout.clustered_write(starting_table.select(*OBSERVATION_COLUMNS), folders.base)
 
 
 def _dates(df: DataFrame, column: str) -> set:
@@ -179,10 +194,10 @@ class IncrementalIngest:
         if not runs:
             return
         run_list = sorted(runs)
-        staged_before = set()
+        staged_before, staged_runs = set(), set()
         if path_exists(spark, f.staged):
             old = spark.read.schema(_staged_schema()).parquet(f.staged).where(F.col("run_date").isin(run_list))
-            staged_before = _dates(old, PARTITION_COLUMN)
+            staged_before, staged_runs = _dates(old, PARTITION_COLUMN), _dates(old, "run_date")
         dates = pending_dates | staged_before | runs
         self._write_pending(spark, runs, dates)
 
@@ -195,17 +210,16 @@ class IncrementalIngest:
         blocked = _dates(failing, "run_date")
         good_days = [d for d in run_list if d not in blocked]
         rows = parsed_rows.where(F.col("run_date").isin(good_days)).select(*OBSERVATION_VALUE_COLUMNS, stamp, "run_date")
-        rows = cut_lineage(rows)
-        if rows.take(1):
+        written = _dates(rows, "run_date")
+        if written:
             # By range, so that one large day is written by several tasks.
             order = ["run_date", PARTITION_COLUMN, "neo_id", "epoch_close_approach"]
             rows.repartitionByRange(layout.write_tasks(spark), *order).sortWithinPartitions(*order).write.mode(
                 "overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_date").parquet(f.staged)
-        written = _dates(rows, "run_date")
-        for day in run_list:
-            if day not in written:
-                spark.createDataFrame([], _staged_schema()).drop("run_date").write.mode("overwrite").parquet(
-                    f"{f.staged}/run_date={day.isoformat()}")
+        # Only a day that had rows has any to remove.
+        for day in sorted(staged_runs - written):
+            spark.createDataFrame([], _staged_schema()).drop("run_date").write.mode("overwrite").parquet(
+                f"{f.staged}/run_date={day.isoformat()}")
         old_status = latest_version(spark, f.status)
         if old_status is not None:
             status = spark.read.parquet(old_status).where(~F.col("run_date").isin(run_list)).unionByName(status)

@@ -67,6 +67,26 @@ def test_incremental_ingest_restart_and_replay(spark, root):
     assert bag(summary) == bag(fresh)
 
 
+def test_days_without_rows_are_written_only_to_remove_rows(spark):
+    # Made-up documents: one day lists an approach and later breaks, the other days never have rows.
+    work = tempfile.mkdtemp(prefix="perigee-test-stream-")
+    listed = '{"near_earth_objects": {"2024-03-01": [{"id": "1", "name": %s, "close_approach_data": [{"close_approach_date": "2024-03-01"}]}]}}'
+    first = [(1, 1, listed % '"a"')] + [(day, day, '{"near_earth_objects": {}}') for day in range(2, 6)]
+
+    def arrive(name, fetches):
+        rows = [(i, dt.date(2024, 3, day), "s", dt.datetime(2024, 3, 10, 0, i), 200, "u", body) for i, day, body in fetches]
+        spark.createDataFrame(rows, ingest.FETCH_SCHEMA).write.parquet(f"{work}/inbox/{name}")
+        return ingest.run_incremental_ingest(
+            spark, ingest.read_fetch_stream(spark, f"{work}/inbox/*", files_per_batch=1000),
+            spark.createDataFrame([], tables.OBSERVATION_SCHEMA), root=f"{work}/ingest")
+
+    folders = arrive("first", first)
+    assert [r.neo_id for r in layout.read_table(spark, folders.table).collect()] == ["1"]
+    assert [f.rsplit("=")[-1] for f in glob.glob(f"{folders.staged}/run_date=*")] == ["2024-03-01"]
+    arrive("second", [(9, 1, listed % "null")])
+    assert spark.read.schema(tables.OBSERVATION_SCHEMA).parquet(folders.staged).count() == 0
+
+
 def test_streaming_census_matches_batch_census(spark, root):
     folder = f"{root}/odd"
     work = tempfile.mkdtemp(prefix="perigee-test-census-")
